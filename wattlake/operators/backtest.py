@@ -26,88 +26,99 @@ def _zero():
     return F.lit(0.0)
 
 
-def point_day_intervals(prices: DataFrame, power_mw: float = 1.0, spike_margin: float = 10.0,
-                        spike_floor: float = 50.0) -> DataFrame:
-    """Trading intervals per point and day as one sorted array column ``iv``.
-
-    ``prices`` is ``arbitrage.price_points``. Each element has ``ts, m_ord, f_ord,
-    market, dst_flag, price, available_mw, hours``; the array is in time order, DA
-    before RT at equal times. Real-time quarter-hours are kept when their price
-    exceeds their hour's day-ahead price + ``spike_margin`` (``spike_floor`` without
-    one) and have full power; each day-ahead hour gives up ``MW / 4`` of available
-    power per spike inside it.
+def trading_intervals(prices: DataFrame, power_mw: float = 1.0, spike_margin: float = 10.0,
+                      spike_floor: float = 50.0) -> DataFrame:
+    """Trading intervals of the blended heuristic, one row each.
+
+    ``prices`` is ``arbitrage.price_points``. Only point-days with prices in both
+    markets take part. Rows are every day-ahead hour plus every real-time
+    quarter-hour priced above its hour's day-ahead price + ``spike_margin``
+    (above ``spike_floor`` when the hour has no day-ahead price). A spike has full
+    power; each day-ahead hour gives up ``MW / 4`` of available power per spike
+    inside it, down to 0. The repeated autumn hour is its own hour (DST flag).
+
+    Columns: ``settlement_point, date, ts, dst_flag, market, price, available_mw,
+    hours`` where ``hours`` is the interval length (1 DA, 0.25 RT).
+    """
+    hour_key = ["settlement_point", "date", "hour_ending", "dst_flag"]
+    da = prices.filter(F.col("market") == "DA").select(*hour_key, "ts", "price")
+    rt = prices.filter(F.col("market") == "RT").select(*hour_key, "ts", "price")
+    both = (rt.select("settlement_point", "date").distinct()
+            .join(da.select("settlement_point", "date").distinct(), ["settlement_point", "date"], "inner"))
+    da = da.join(both, ["settlement_point", "date"], "left_semi")
+    rt = rt.join(both, ["settlement_point", "date"], "left_semi")
+    hour_price = da.select(*hour_key, F.col("price").alias("da_price"))
+    spikes = rt.join(hour_price, hour_key, "left").filter(
+        F.col("price") > F.coalesce(F.col("da_price") + F.lit(spike_margin), F.lit(spike_floor)))
+    n_spikes = spikes.groupBy(*hour_key).agg(F.count(F.lit(1)).alias("n_spikes"))
+    mw = F.lit(float(power_mw))
+    da_rows = da.join(n_spikes, hour_key, "left").select(
+        "settlement_point", "date", "ts", "dst_flag", F.lit("DA").alias("market"), "price",
+        F.greatest(_zero(), mw - mw / 4.0 * F.coalesce("n_spikes", F.lit(0))).alias("available_mw"),
+        F.lit(1.0).alias("hours"))
+    rt_rows = spikes.select("settlement_point", "date", "ts", "dst_flag", F.lit("RT").alias("market"), "price",
+                            mw.alias("available_mw"), F.lit(0.25).alias("hours"))
+    return da_rows.unionByName(rt_rows)
+
+
+def point_days(intervals: DataFrame) -> DataFrame:
+    """Each point-day's trading intervals as one time-ordered array with its price bands.
+
+    One shuffle on (point, day); a group holds one day (at most about 125 rows).
+    ``iv`` is sorted by time, day-ahead before real-time at equal times, then by
+    DST flag. ``n, mean_price`` and the fixed-position ``p10 = v[floor(n/10)]`` and
+    ``p90 = v[floor(9n/10)]`` of the ascending prices ``v`` come from the same
+    aggregation.
     """
     item = F.struct(
         F.col("ts"), F.when(F.col("market") == "DA", F.lit(0)).otherwise(F.lit(1)).alias("m_ord"),
-        flag_order("dst_flag").alias("f_ord"), "market", "dst_flag", "hour_ending", "price",
+        flag_order("dst_flag").alias("f_ord"), "market", "dst_flag", "price", "available_mw", "hours",
+    )
+    g = intervals.groupBy("settlement_point", "date").agg(
+        F.array_sort(F.collect_list(item)).alias("iv"),
+        F.array_sort(F.collect_list("price")).alias("_v"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg("price").alias("mean_price"),
+    )
+    return g.select(
+        "settlement_point", "date", "iv", "n", "mean_price",
+        F.get(F.col("_v"), F.floor(F.col("n") / 10).cast("int")).alias("p10"),
+        F.get(F.col("_v"), F.floor(F.col("n") * 9 / 10).cast("int")).alias("p90"),
     )
-    g = prices.groupBy("settlement_point", "date").agg(F.collect_list(item).alias("xs"))
-    da = F.filter("xs", lambda x: x["market"] == "DA")
-    rt = F.filter("xs", lambda x: x["market"] == "RT")
-    g = g.select("settlement_point", "date", da.alias("da"), rt.alias("rt")).filter(
-        (F.size("da") > 0) & (F.size("rt") > 0))
-
-    def hour_price(r):
-        same = F.filter(F.col("da"), lambda d: (d["hour_ending"] == r["hour_ending"]) & (d["f_ord"] == r["f_ord"]))
-        return F.get(same, 0)["price"]
-
-    spikes = F.filter(F.col("rt"), lambda r: r["price"] > F.coalesce(hour_price(r) + spike_margin,
-                                                                      F.lit(spike_floor)))
-    g = g.withColumn("spk", spikes)
-    mw = F.lit(float(power_mw))
-
-    def el(x, avail, hours):
-        return F.struct(x["ts"].alias("ts"), x["m_ord"].alias("m_ord"), x["f_ord"].alias("f_ord"),
-                        x["market"].alias("market"), x["dst_flag"].alias("dst_flag"), x["price"].alias("price"),
-                        avail.alias("available_mw"), F.lit(hours).alias("hours"))
-
-    def da_el(d):
-        n = F.size(F.filter(F.col("spk"), lambda r: (r["hour_ending"] == d["hour_ending"]) & (r["f_ord"] == d["f_ord"])))
-        return el(d, F.greatest(_zero(), mw - mw / 4.0 * n), 1.0)
-
-    iv = F.concat(F.transform("da", da_el), F.transform("spk", lambda r: el(r, mw, 0.25)))
-    return g.select("settlement_point", "date", F.array_sort(iv).alias("iv"))
-
-
-def with_price_bands(days: DataFrame) -> DataFrame:
-    """Adds ``n, mean_price, p10, p90`` over each day's interval prices.
-
-    ``p10 = v[floor(n/10)]`` and ``p90 = v[floor(9n/10)]`` of the sorted prices.
-    """
-    v = F.array_sort(F.transform("iv", lambda x: x["price"]))
-    n = F.size(v)
-    return days.withColumn("_v", v).select(
-        "*", n.cast("bigint").alias("n"),
-        (F.aggregate("_v", _zero(), lambda a, x: a + x) / n).alias("mean_price"),
-        F.get(F.col("_v"), F.floor(n / 10).cast("int")).alias("p10"),
-        F.get(F.col("_v"), F.floor(n * 9 / 10).cast("int")).alias("p90"),
-    ).drop("_v")
 
 
 def with_dispatch(days: DataFrame, capacity_mwh, efficiency: float = 0.85, start_fraction: float = 0.5,
                   discharge_above: float = 0.2, charge_below: float = 0.8, rt_discharge_above: float = 0.1,
                   rt_spike_ratio: float = 1.5) -> DataFrame:
-    """Adds ``acts``: the greedy dispatch of each day as an array of actions.
+    """Adds ``acts``: the greedy dispatch of each point-day as an array of actions.
 
     The day starts ``start_fraction`` full. The first matching rule acts: price > p90
     with charge above ``discharge_above`` discharges; price < p10 with charge below
     ``charge_below`` charges; a real-time price above ``rt_spike_ratio x mean`` with
     charge above ``rt_discharge_above`` discharges. The interval energy
     ``E = available MW x hours`` changes stored energy by ``+E sqrt(eff)`` or
-    ``-E / sqrt(eff)``, clamped to ``[0, capacity]``. ``capacity_mwh`` is a column or number.
+    ``-E / sqrt(eff)``, clamped to ``[0, capacity]``; E is booked in full.
+    ``capacity_mwh`` is a column or number.
+
+    The day's bands and capacity ride in the fold's accumulator, so the lambda reads
+    only its own arguments and the optimizer cannot re-evaluate other columns per step.
     """
     cap = capacity_mwh if not isinstance(capacity_mwh, (int, float)) else F.lit(float(capacity_mwh))
     root = math.sqrt(efficiency)
-    days = days.withColumn("_cap", cap)
-    act_type = "struct<ts:timestamp_ntz,dst_flag:string,market:string,action:string,mwh:double,price:double,state_mwh:double>"
-    init = F.struct((F.col("_cap") * start_fraction).alias("state"), F.array().cast(f"array<{act_type}>").alias("acts"))
+    act_type = ("struct<ts:timestamp_ntz,dst_flag:string,market:string,action:string,mwh:double,"
+                "price:double,state_mwh:double>")
+    init = F.struct(
+        (cap * start_fraction).alias("state"), F.array().cast(f"array<{act_type}>").alias("acts"),
+        cap.cast("double").alias("cap"), F.col("p10").alias("p10"), F.col("p90").alias("p90"),
+        F.col("mean_price").alias("mean"),
+    )
 
     def step(acc, x):
-        s, c = acc["state"], F.col("_cap")
+        s, c = acc["state"], acc["cap"]
         p = x["price"]
-        action = (F.when((p > F.col("p90")) & (s > c * discharge_above), F.lit("discharge"))
-                  .when((p < F.col("p10")) & (s < c * charge_below), F.lit("charge"))
-                  .when((x["market"] == "RT") & (p > F.col("mean_price") * rt_spike_ratio)
+        action = (F.when((p > acc["p90"]) & (s > c * discharge_above), F.lit("discharge"))
+                  .when((p < acc["p10"]) & (s < c * charge_below), F.lit("charge"))
+                  .when((x["market"] == "RT") & (p > acc["mean"] * rt_spike_ratio)
                         & (s > c * rt_discharge_above), F.lit("discharge")))
         e = x["available_mw"] * x["hours"]
         moved = F.when(action == "charge", s + e * root).otherwise(s - e / root)
@@ -115,9 +126,10 @@ def with_dispatch(days: DataFrame, capacity_mwh, efficiency: float = 0.85, start
         rec = F.struct(x["ts"].alias("ts"), x["dst_flag"].alias("dst_flag"), x["market"].alias("market"),
                        action.alias("action"), e.alias("mwh"), p.alias("price"), new_state.alias("state_mwh"))
         acts = F.when(action.isNull(), acc["acts"]).otherwise(F.concat(acc["acts"], F.array(rec)))
-        return F.struct(new_state.alias("state"), acts.alias("acts"))
+        return F.struct(new_state.alias("state"), acts.alias("acts"), c.alias("cap"), acc["p10"].alias("p10"),
+                        acc["p90"].alias("p90"), acc["mean"].alias("mean"))
 
-    return days.withColumn("acts", F.aggregate("iv", init, step)["acts"]).drop("_cap")
+    return days.withColumn("acts", F.aggregate("iv", init, step, lambda acc: acc["acts"]))
 
 
 def with_cycles(days: DataFrame, efficiency: float = 0.85) -> DataFrame:
@@ -160,32 +172,32 @@ def with_cycles(days: DataFrame, efficiency: float = 0.85) -> DataFrame:
 
 def rt_spike_intervals(prices: DataFrame, power_mw: float = 100.0) -> DataFrame:
     """The blended heuristic's trading intervals as rows."""
-    d = point_day_intervals(prices, power_mw)
-    return d.select("settlement_point", "date", F.inline("iv")).select(
+    return trading_intervals(prices, power_mw).select(
         "settlement_point", "date", F.col("ts").alias("interval_start"), "dst_flag", "market", "price",
         "available_mw")
 
 
 def daily_price_bands(prices: DataFrame) -> DataFrame:
     """Per point and day: count, mean and fixed-position p10 and p90 of the trading-interval prices."""
-    d = with_price_bands(point_day_intervals(prices))
+    d = point_days(trading_intervals(prices))
     return d.select("settlement_point", "date", "n", "mean_price", "p10", "p90")
 
 
+def _dispatched(prices: DataFrame, cfg: BatteryConfig) -> DataFrame:
+    return with_dispatch(point_days(trading_intervals(prices, cfg.power_mw)), cfg.capacity_mwh,
+                         cfg.round_trip_efficiency)
+
+
 def dispatch_backtest(prices: DataFrame, cfg: BatteryConfig = BatteryConfig()) -> DataFrame:
     """Every action of the greedy dispatch, per point and day, with the stored energy after it."""
-    d = with_dispatch(with_price_bands(point_day_intervals(prices, cfg.power_mw)), cfg.capacity_mwh,
-                      cfg.round_trip_efficiency)
-    return d.select("settlement_point", F.inline("acts")).select(
+    return _dispatched(prices, cfg).select("settlement_point", F.inline("acts")).select(
         "settlement_point", F.col("ts").alias("interval_start"), "dst_flag", "market", "action", "mwh",
         "price", "state_mwh")
 
 
 def pair_cycles(prices: DataFrame, cfg: BatteryConfig = BatteryConfig()) -> DataFrame:
     """Completed charge/discharge cycles of the greedy dispatch per point and day, valued."""
-    d = with_dispatch(with_price_bands(point_day_intervals(prices, cfg.power_mw)), cfg.capacity_mwh,
-                      cfg.round_trip_efficiency)
-    c = with_cycles(d, cfg.round_trip_efficiency).filter(F.col("n_cycles") > 0)
+    c = with_cycles(_dispatched(prices, cfg), cfg.round_trip_efficiency).filter(F.col("n_cycles") > 0)
     return c.select("settlement_point", "date", "n_cycles", "cycle_mwh", F.col("cycle_revenue").alias("revenue"))
 
 
@@ -197,7 +209,7 @@ def blended_revenue(prices: DataFrame, durations: DataFrame, efficiency: float =
     that duration at that point. ``durations`` has ``settlement_point,
     duration_hours``; its rows are few (one per battery).
     """
-    d = with_price_bands(point_day_intervals(prices, 1.0))
+    d = point_days(trading_intervals(prices, 1.0))
     d = d.join(durations.distinct(), "settlement_point", "inner")
     d = with_cycles(with_dispatch(d, F.col("duration_hours"), efficiency), efficiency)
     return d.select("settlement_point", "date", "duration_hours", F.col("cycle_revenue").alias("blended_per_mw"))
