@@ -19,6 +19,14 @@ from wattlake.sources import reports as R
 
 # ---------------------------------------------------------------- prices
 
+RT_KEY = ["settlement_point", "delivery_date", "delivery_hour", "delivery_interval", "dst_flag"]
+
+
+def rt_priority():
+    """Which real-time price row wins a key: a correction file, then the later posting, then the file name."""
+    return [F.col("source_file").endswith("_corr.csv"), C.posting_stamp("source_file"), "source_file"]
+
+
 def rt_prices(raw: DataFrame) -> DataFrame:
     """15-minute real-time settlement point prices, one row per point and interval.
 
@@ -39,12 +47,7 @@ def rt_prices(raw: DataFrame) -> DataFrame:
         F.col("settlement_point_price").try_cast("double").alias("price"),
         F.col("source_file"),
     ).dropna(subset=["delivery_date", "delivery_hour", "delivery_interval", "settlement_point"])
-    keys = ["settlement_point", "delivery_date", "delivery_hour", "delivery_interval", "dst_flag"]
-    best = latest_by_key(
-        df, keys,
-        priority=[F.col("source_file").endswith("_corr.csv"), C.posting_stamp("source_file"), "source_file"],
-        keep=["point_type", "price", "source_file"],
-    )
+    best = latest_by_key(df, RT_KEY, priority=rt_priority(), keep=["point_type", "price", "source_file"])
     start = T.add_minutes(
         T.add_hours(T.day_start("delivery_date"), F.col("delivery_hour") - 1),
         (F.col("delivery_interval") - 1) * config.RT_INTERVAL_MINUTES,

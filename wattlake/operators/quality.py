@@ -42,7 +42,7 @@ def time_gaps(rt_clean: DataFrame, step_minutes: int = 15, max_gap_minutes: int
 
 def order_violations(lines: DataFrame, family: str = "sced_shadow_prices", time_field: str = "SCEDTimestamp") -> DataFrame:
     """Whether each raw report file's data rows are in time order, and how many step back in time."""
-    recs = R.records_by_header(R.usable_lines(lines, family))
+    recs = R.records_by_header(R.usable_lines(lines, family)).filter(F.col("line_no").isNotNull())
     ts = recs.select("archive", "member", "line_no", T.parse_report_timestamp(R.field(time_field)).alias("ts"))
     w = Window.partitionBy("archive", "member").orderBy("line_no")
     back = F.col("ts") < F.lag("ts").over(w)

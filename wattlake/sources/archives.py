@@ -80,6 +80,12 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip", skip_xml:
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true")
              .load(path))
+    return unpack_archives(files, skip_xml, max_depth, batch_rows)
+
+
+def unpack_archives(files: DataFrame, skip_xml: bool = False, max_depth: int = 4,
+                    batch_rows: int = 8192) -> DataFrame:
+    """Lines of the archives in a ``binaryFile`` DataFrame (``path, content``), batch or streaming."""
     files = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("archive"), "content")
     if skip_xml:
         files = files.filter(~F.col("archive").endswith("_xml.zip"))

@@ -1,10 +1,11 @@
 """Table sinks: partitioned Parquet, headered CSV, Arrow IPC and JSON Lines."""
 
 import logging
-import os
 import uuid
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
@@ -39,25 +40,35 @@ def export_csv(df: DataFrame, path: str, max_rows: int = CSV_MAX_ROWS) -> bool:
     return True
 
 
+def filesystem(path: str):
+    """The ``pyarrow`` file system and plain path of a folder URI (local, ``file:``, HDFS, S3, ...)."""
+    u = urlparse(path)
+    if u.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), u.path if u.scheme else path
+    return pafs.FileSystem.from_uri(path)
+
+
 def _arrow_writer(path: str):
     def run(batches):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
-        final = os.path.join(path, f"part-{pid:05d}.arrow")
-        tmp = os.path.join(path, f".part-{pid:05d}-{uuid.uuid4().hex}.tmp")
-        writer, rows, schema = None, 0, None
+        fs, root = filesystem(path)
+        final = f"{root.rstrip('/')}/part-{pid:05d}.arrow"
+        tmp = f"{root.rstrip('/')}/.part-{pid:05d}-{uuid.uuid4().hex}.tmp"
+        sink, writer, rows = None, None, 0
         for batch in batches:
             if writer is None:
-                schema = batch.schema
-                writer = pa.ipc.new_file(tmp, schema)
+                sink = fs.open_output_stream(tmp)
+                writer = pa.ipc.new_file(sink, batch.schema)
             writer.write_batch(batch)
             rows += batch.num_rows
         if writer is not None:
             writer.close()
+            sink.close()
             # A retried task replaces its earlier attempt's file under the same name.
-            os.replace(tmp, final)
+            fs.move(tmp, final)
             yield pa.record_batch([pa.array([final]), pa.array([rows], type=pa.int64())],
                                   names=["file", "rows"])
     return run
@@ -70,7 +81,8 @@ def export_arrow(df: DataFrame, path: str) -> list:
     no table data passes through the driver; only one summary row per task does.
     ``path`` must be a folder every executor can write to.
     """
-    os.makedirs(path, exist_ok=True)
+    fs, root = filesystem(path)
+    fs.create_dir(root, recursive=True)
     written = df.mapInArrow(_arrow_writer(path), "file string, rows long")
     return [(r["file"], r["rows"]) for r in written.collect()]
 
