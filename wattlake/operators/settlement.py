@@ -207,7 +207,11 @@ def daily_ledger(dam_rev: DataFrame, rt_rev: DataFrame, as_rev: DataFrame) -> Da
                       zero.alias("rt_energy"),
                       *[F.when(F.col("service") == k.upper(), F.col("revenue")).otherwise(zero).alias(k)
                         for k in LEDGER_SERVICES])
-    u = d.unionByName(r).unionByName(a)
+    return _ledger_rows(d.unionByName(r).unionByName(a))
+
+
+def _ledger_rows(u: DataFrame) -> DataFrame:
+    zero = F.lit(0.0)
     sums = ["dam_energy", "rt_energy", *LEDGER_SERVICES]
     g = u.groupBy("resource_name", "date").agg(*[F.sum(c).alias(c) for c in sums])
     energy = F.col("dam_energy") + F.col("rt_energy")
@@ -216,6 +220,37 @@ def daily_ledger(dam_rev: DataFrame, rt_rev: DataFrame, as_rev: DataFrame) -> Da
                     *LEDGER_SERVICES, total.alias("total"))
 
 
+def dam_daily(dam_raw: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
+    """Day-ahead energy and reserve revenue per battery and day from one scan and one aggregation.
+
+    The same amounts as :func:`dam_energy_revenue` (net) and :func:`as_revenue` (per
+    service), computed together: one row per resource-day with a storage row.
+    """
+    rows = storage_rows(dam_raw, storage_type)
+    energy = F.col("awarded_quantity") * F.col("energy_settlement_point_price")
+    sums = [F.coalesce(F.sum(energy), F.lit(0.0)).alias("dam_energy")]
+    for (service, award, price), name in zip(AS_AWARD_COLUMNS, LEDGER_SERVICES):
+        sums.append(F.coalesce(F.sum(_award(award) * F.col(price)), F.lit(0.0)).alias(name))
+    return rows.groupBy(F.trim("resource_name").alias("resource_name"),
+                        C.market_date("delivery_date").alias("delivery_date")).agg(*sums)
+
+
+def ledger_from_disclosures(dam_raw: DataFrame, rt_rev: DataFrame) -> DataFrame:
+    """The daily ledger from the day-ahead disclosure and real-time revenue (see :func:`daily_ledger`).
+
+    The day-ahead side is one aggregation (:func:`dam_daily`) instead of two, and
+    both sides meet in one shuffle on (resource, date). Every resource-day with a
+    reserve award also has a storage row, so the rows are those of
+    :func:`daily_ledger`.
+    """
+    zero = F.lit(0.0)
+    d = dam_daily(dam_raw).select("resource_name", F.col("delivery_date").alias("date"), "dam_energy",
+                                  zero.alias("rt_energy"), *LEDGER_SERVICES)
+    r = rt_rev.select("resource_name", F.col("delivery_date").alias("date"), zero.alias("dam_energy"),
+                      F.col("rt_revenue").alias("rt_energy"), *[zero.alias(k) for k in LEDGER_SERVICES])
+    return _ledger_rows(d.unionByName(r))
+
+
 def flat_price_estimate(sced_clean: DataFrame, points: DataFrame, rt_clean: DataFrame,
                         default_price: float = 50.0, minutes: int = config.DISPATCH_MINUTES) -> DataFrame:
     """Quick real-time revenue estimate per battery and year at one mean price per point-year.

@@ -2,9 +2,14 @@
 
 A :class:`Market` reads the raw report tables of a folder and exposes the
 consolidated and derived tables the jobs build on (clean prices, the master
-list, the daily ledger, ...). Each property is a lazy DataFrame built once per
-``Market``; a job that uses several of them gets one plan in which Spark reuses
-identical exchanges.
+list, the daily ledger, ...). Each property is built once per ``Market``.
+
+The hand-over tables that many jobs read several times (consolidated prices,
+the master list, the daily ledger) are cut from their lineage with a reliable
+``checkpoint()`` into the session's checkpoint folder: a job that combines five
+indices then computes the ledger once instead of five times, and a lost
+executor costs a re-read of the checkpoint, not a recomputation from the raw
+reports. ``materialize=False`` keeps everything lazy in one plan.
 """
 
 from functools import cached_property
@@ -17,9 +22,13 @@ from wattlake.sources.tables import read_table
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
+        self.materialize = materialize
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -27,11 +36,11 @@ class Market:
     # ---- consolidated tables
     @cached_property
     def rt(self) -> DataFrame:
-        return consolidate.rt_prices(self.raw("rt_prices"))
+        return self._kept(consolidate.rt_prices(self.raw("rt_prices")))
 
     @cached_property
     def da(self) -> DataFrame:
-        return consolidate.dam_prices(self.raw("dam_prices"))
+        return self._kept(consolidate.dam_prices(self.raw("dam_prices")))
 
     @cached_property
     def as_clean(self) -> DataFrame:
@@ -52,7 +61,7 @@ class Market:
     # ---- registry
     @cached_property
     def master(self) -> DataFrame:
-        return registry.master_list(self.dam)
+        return self._kept(registry.master_list(self.dam))
 
     @cached_property
     def points(self) -> DataFrame:
@@ -95,7 +104,7 @@ class Market:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return settlement.daily_ledger(self.dam_rev, self.rt_rev, self.as_rev)
+        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev))
 
     # ---- rollups
     @cached_property
