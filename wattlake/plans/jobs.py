@@ -200,7 +200,7 @@ def daily_ledger(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     Writes the master list, the ledger partitioned by year and a headered CSV copy
     of the ledger; returns the ledger as stored.
     """
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     path = _out(spark, out, "settlement")
     m.master.write.mode("overwrite").parquet(path + "/master_list")
     cols = m.ledger.columns
@@ -235,55 +235,55 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_revenue(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """Yearly revenue per battery with $/MW, $/MWh and stream shares; writes the annual table."""
-    df = Market(spark, root).annual
+    df = Market(spark, root, materialize=True).annual
     return _write_read(spark, df, _out(spark, out, "annual_revenue"), cols=df.columns)
 
 
 def annualized_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Each battery's revenue streams scaled to a full year, and revenue per MW-year."""
-    return Market(spark, root).breakdown
+    return Market(spark, root, materialize=True).breakdown
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.portfolio_summary(Market(spark, root).breakdown)
+    return reports.portfolio_summary(Market(spark, root, materialize=True).breakdown)
 
 
 def market_index(spark: SparkSession, root: str) -> DataFrame:
-    return reports.market_index(Market(spark, root).breakdown)
+    return reports.market_index(Market(spark, root, materialize=True).breakdown)
 
 
 def strategy_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.strategy_mix(Market(spark, root).breakdown)
+    return reports.strategy_mix(Market(spark, root, materialize=True).breakdown)
 
 
 def performance_tiers(spark: SparkSession, root: str) -> DataFrame:
-    b = Market(spark, root).breakdown
+    b = Market(spark, root, materialize=True).breakdown
     return reports.performance_tiers(b, reports.market_index(b))
 
 
 def leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return reports.leaderboard(Market(spark, root).breakdown, n)
+    return reports.leaderboard(Market(spark, root, materialize=True).breakdown, n)
 
 
 def top_per_year(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return reports.top_per_year(Market(spark, root).annual, "revenue_per_mw", n)
+    return reports.top_per_year(Market(spark, root, materialize=True).annual, "revenue_per_mw", n)
 
 
 def top_resources(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return reports.top_resources(m.master, m.ledger)
 
 
 def yearly_market_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_market_summary(Market(spark, root).annual)
+    return reports.yearly_market_summary(Market(spark, root, materialize=True).annual)
 
 
 def energy_share_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.energy_share_stats(Market(spark, root).annual)
+    return reports.energy_share_stats(Market(spark, root, materialize=True).annual)
 
 
 def energy_share_trend(spark: SparkSession, root: str, since: int = 2022) -> DataFrame:
-    return reports.energy_share_trend(reports.energy_share_stats(Market(spark, root).annual), since)
+    return reports.energy_share_trend(reports.energy_share_stats(Market(spark, root, materialize=True).annual), since)
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -303,7 +303,7 @@ def market_daily_rolling(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operational_flags(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return reports.operational_flags(m.ledger, m.master)
 
 
@@ -312,7 +312,7 @@ def monthly_matrix(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def resource_year_grid(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return reports.resource_year_grid(m.master, m.ledger)
 
 
@@ -322,7 +322,7 @@ def as_share_at_mean_price(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_year_export(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """The yearly per-battery revenue table exported as headered CSV, Arrow IPC and Parquet by year."""
-    df = Market(spark, root).annual
+    df = Market(spark, root, materialize=True).annual
     path = _out(spark, out, "resource_year_export")
     stored = _write_read(spark, df, path + "/parquet", cols=df.columns)
     sinks.export_csv(stored, path + "/csv")
@@ -457,31 +457,31 @@ def drop_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
 # =============================================================== indices
 
 def capacity_weighted_index(spark: SparkSession, root: str) -> DataFrame:
-    return indices.capacity_weighted_index(Market(spark, root).breakdown)
+    return indices.capacity_weighted_index(Market(spark, root, materialize=True).breakdown)
 
 
 def duration_normalized_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.duration_normalized_index(m.breakdown, m.specs)
 
 
 def vintage_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.vintage_adjusted_index(m.breakdown, m.specs, m.ledger)
 
 
 def location_neutral_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.location_neutral_index(m.breakdown, m.points, m.rt)
 
 
 def risk_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.risk_adjusted_index(m.breakdown, m.monthly)
 
 
 def composite_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.composite_index({
         "capacity_weighted": indices.capacity_weighted_index(m.breakdown),
         "duration_normalized": indices.duration_normalized_index(m.breakdown, m.specs),
@@ -492,12 +492,12 @@ def composite_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top100_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.top100_index(m.breakdown, m.specs, m.annual, indices.availability(m.sced))
 
 
 def tiered_indices(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return indices.tiered_indices(m.ledger, m.breakdown)
 
 

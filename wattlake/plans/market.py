@@ -5,11 +5,13 @@ consolidated and derived tables the jobs build on (clean prices, the master
 list, the daily ledger, ...). Each property is built once per ``Market``.
 
 The hand-over tables that many jobs read several times (consolidated prices,
-the master list, the daily ledger) are cut from their lineage with a reliable
-``checkpoint()`` into the session's checkpoint folder: a job that combines five
+the master list, the daily ledger) can be cut from their lineage by writing
+them once as Parquet below the session's checkpoint folder: a job that combines five
 indices then computes the ledger once instead of five times, and a lost
 executor costs a re-read of the checkpoint, not a recomputation from the raw
-reports. ``materialize=False`` keeps everything lazy in one plan.
+reports. Jobs that read one of them once keep the default ``materialize=False``
+(one lazy plan, no extra write); jobs that combine several derived tables pass
+``materialize=True``.
 """
 
 from functools import cached_property
@@ -19,16 +21,25 @@ from pyspark.sql import functions as F
 
 from wattlake.operators import arbitrage, consolidate, registry, reports, settlement
 from wattlake.sources.tables import read_table
+from wattlake.sources.workspace import run_folder
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
         self.spark = spark
         self.root = root
         self.materialize = materialize
-
-    def _kept(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        self._folder = None
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a Parquet table written once below the session's checkpoint folder, when materializing."""
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = run_folder(self.spark, "market")
+        path = f"{self._folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -36,11 +47,11 @@ class Market:
     # ---- consolidated tables
     @cached_property
     def rt(self) -> DataFrame:
-        return self._kept(consolidate.rt_prices(self.raw("rt_prices")))
+        return self._kept(consolidate.rt_prices(self.raw("rt_prices")), "rt")
 
     @cached_property
     def da(self) -> DataFrame:
-        return self._kept(consolidate.dam_prices(self.raw("dam_prices")))
+        return self._kept(consolidate.dam_prices(self.raw("dam_prices")), "da")
 
     @cached_property
     def as_clean(self) -> DataFrame:
@@ -61,7 +72,7 @@ class Market:
     # ---- registry
     @cached_property
     def master(self) -> DataFrame:
-        return self._kept(registry.master_list(self.dam))
+        return self._kept(registry.master_list(self.dam), "master")
 
     @cached_property
     def points(self) -> DataFrame:
@@ -104,7 +115,7 @@ class Market:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev))
+        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev), "ledger")
 
     # ---- rollups
     @cached_property
