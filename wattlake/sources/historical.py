@@ -1,0 +1,96 @@
+"""Headered CSV report scans and yearly price-history archives.
+
+Both read files whose columns drift: every file is parsed by its own header, so a
+reordered or extra column can never shift values into the wrong column (a plain
+multi-file CSV read binds columns by position).
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattlake.operators.normalize import coerce_types
+from wattlake.sources import reports as R
+from wattlake.sources.archives import read_archives
+
+
+def lines_of_text_files(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole-text files (``path``, ``value``) in the raw report-lines layout."""
+    return files.select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("member"),
+        F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n")).alias("pos", "line"),
+    ).filter(F.col("line") != "").select("archive", "member", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def records(lines: DataFrame, required=()) -> DataFrame:
+    """Report lines as one row per data line with a ``map<column, text>`` of its values.
+
+    Files that lack any ``required`` header column are dropped; so are empty files
+    (no data line) and lines with null member.
+    """
+    recs = R.records_by_header(lines.filter(F.col("member").isNotNull()))
+    for name in required:
+        recs = recs.filter(F.array_contains("header", F.lit(name)))
+    size = F.least(F.size("header"), F.size("values"))
+    fields = F.map_from_arrays(F.slice("header", 1, size), F.slice("values", 1, size))
+    return recs.select("archive", "member", "line_no", fields.alias("fields"))
+
+
+def read_reports(spark: SparkSession, path: str, glob: str = "*.csv", required=()) -> DataFrame:
+    """All headered CSV files below ``path`` matching ``glob``, each parsed by its own header.
+
+    Returns ``archive`` (the file name), ``member``, ``line_no`` and ``fields``
+    (column name to text). Each file is read whole by one task, which suits report
+    files of up to some hundreds of MB; larger files should be split upstream.
+    """
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    return records(lines_of_text_files(files), required)
+
+
+def first_csv_members(lines: DataFrame) -> DataFrame:
+    """Lines of the first CSV member (in member-name order) of each archive."""
+    csv = lines.filter(F.lower(F.col("member")).endswith(".csv"))
+    first = csv.groupBy("archive").agg(F.min("member").alias("member"))
+    return csv.join(first, ["archive", "member"], "left_semi")
+
+
+def historical_prices(lines: DataFrame, market: str) -> DataFrame:
+    """Typed hub and zone price history from the report lines of yearly archives.
+
+    The first CSV member of each archive is read by header name; column names are
+    brought to one layout (:func:`standardize_columns`), the year comes from the
+    archive name and the hour may be written ``7`` or ``07:00``.
+    """
+    recs = records(first_csv_members(lines))
+    names = {}
+    for canonical, aliases in {
+        "DeliveryDate": ("DeliveryDate", "Delivery Date", "OperDay"),
+        "DeliveryHour": ("DeliveryHour", "HourEnding", "Hour Ending", "Delivery Hour"),
+        "DeliveryInterval": ("DeliveryInterval", "Delivery Interval"),
+        "SettlementPoint": ("SettlementPoint", "SettlementPointName", "Settlement Point", "Settlement Point Name",
+                            "BusName"),
+        "SettlementPointPrice": ("SettlementPointPrice", "Settlement Point Price", "LMP", "Price"),
+        "DSTFlag": ("DSTFlag", "RepeatedHourFlag", "Repeated Hour Flag"),
+    }.items():
+        names[canonical] = F.coalesce(*[F.col("fields")[a] for a in aliases])
+    year = F.nullif(F.regexp_extract("archive", r"(?<!\d)((?:19|20)\d{2})(?!\d)", 1), F.lit("")).try_cast("int")
+    typed = recs.select(
+        F.lit(market).alias("market"), year.alias("year"), "archive", "member", "line_no",
+        *[v.alias(k) for k, v in names.items()],
+    )
+    typed = coerce_types(typed, {"DeliveryHour": "int", "DeliveryInterval": "int", "SettlementPointPrice": "double",
+                                 "year": "int", "line_no": "int"})
+    return typed.select(
+        "market", "year", F.try_to_date(F.trim("DeliveryDate"), "MM/dd/yyyy").alias("delivery_date"),
+        F.col("DeliveryHour").alias("hour_ending"), F.col("DeliveryInterval").alias("delivery_interval"),
+        F.coalesce(F.upper(F.trim("DSTFlag")), F.lit("N")).alias("dst_flag"),
+        F.col("SettlementPoint").alias("settlement_point"), F.col("SettlementPointPrice").alias("price"),
+        "archive", "line_no",
+    )
+
+
+def load_historical(spark: SparkSession, path: str, market: str, glob: str = "*.zip") -> DataFrame:
+    """Yearly hub and zone price history archives below ``path``, typed (see :func:`historical_prices`)."""
+    return historical_prices(read_archives(spark, path, glob=glob, skip_xml=True), market)
