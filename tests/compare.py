@@ -11,6 +11,11 @@ MARKET_TABLES = ("sced_dispatch", "dam_awards", "rt_prices", "dam_prices", "as_p
                  "battery_specs", "point_overrides", "report_lines")
 
 
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders (required)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table of ``folder`` as a view under its name."""
     con = duckdb.connect()

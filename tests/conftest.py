@@ -4,11 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (required)."""
-    return os.environ["TEST_DATA_DIR"]
-
+from compare import data_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

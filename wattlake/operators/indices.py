@@ -119,15 +119,18 @@ def top100_index(breakdown: DataFrame, specs: DataFrame, annual: DataFrame, avai
                  base_hours: float = 2.0, exponent: float = 0.3) -> DataFrame:
     """Index of the ``n`` largest qualifying batteries, adjusted for their mean duration.
 
-    Qualifying batteries have at least ``min_mw``, ``min_months`` active months and
-    ``min_availability``. The index is the capacity-weighted revenue per MW-year
+    Qualifying batteries have at least ``min_mw``, ``min_months`` active months (or,
+    when the data spans fewer months, as many months as the longest-reporting battery
+    has) and ``min_availability``. The index is the capacity-weighted revenue per MW-year
     times ``(base_hours / mean duration) ^ exponent``; a battery without a known
     duration counts as ``base_hours``. Rows: ``all`` and one per duration class.
     """
     months = annual.groupBy("resource_name").agg(F.sum("active_months").alias("months"))
+    months = months.withColumn(
+        "_need", F.least(F.lit(min_months), F.max("months").over(Window.partitionBy())))
     j = (breakdown.join(months, "resource_name", "left").join(avail, "resource_name", "left")
          .join(_specs_by_resource(specs), "resource_name", "left"))
-    q = j.filter((F.col("capacity_mw") >= min_mw) & (F.coalesce("months", F.lit(0)) >= min_months)
+    q = j.filter((F.col("capacity_mw") >= min_mw) & (F.coalesce("months", F.lit(0)) >= F.col("_need"))
                  & (F.coalesce("availability", _zero()) >= min_availability))
     w = Window.orderBy(F.desc("capacity_mw"), F.asc("resource_name"))
     top = q.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
