@@ -79,20 +79,55 @@ def dam_energy_revenue(dam_raw: DataFrame, storage_type: str = config.STORAGE_TY
     return out.withColumn("net_revenue", F.col("charging_revenue") + F.col("discharging_revenue"))
 
 
-def dispatch_intervals(sced_clean: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
-    """Storage dispatch runs with the real-time price interval that contains each run."""
+INTERVAL_KEY = ["delivery_date", "delivery_hour", "delivery_interval", "dst_flag"]
+PRICE_KEY = ["settlement_point", *INTERVAL_KEY]
+
+
+def located_runs(sced_raw: DataFrame, points: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
+    """Storage dispatch runs of registered batteries, once each, clustered by price interval.
+
+    The dispatch table is the largest input, so it is shuffled once: each run first
+    gets its battery's settlement point (a broadcast join against one row per
+    battery) and its 15-minute interval, the rows are hash-partitioned by
+    (point, interval), and re-posted copies are removed within that partitioning
+    (the grouping keys include the partition keys, so no second exchange). The
+    consolidated real-time prices come out of their own deduplication partitioned
+    by the same key, so the price join that follows needs no further exchange.
+    A run is (timestamp, repeated-hour flag, resource name as reported).
+    """
     ts = F.col("sced_timestamp")
-    return storage_rows(sced_clean, storage_type).select(
-        F.trim("resource_name").alias("resource_name"), "sced_timestamp", "repeated_hour_flag",
-        "base_point",
-        F.to_date(ts).alias("delivery_date"),
-        (F.hour(ts) + 1).alias("delivery_hour"),
+    rows = storage_rows(sced_raw, storage_type).select(
+        F.col("resource_name").alias("_reported_name"), F.trim("resource_name").alias("resource_name"),
+        "sced_timestamp", "repeated_hour_flag", "base_point")
+    # One row per battery: the fleet, not the data, bounds this side, so it is always broadcast.
+    rows = rows.join(F.broadcast(points.select("resource_name", "settlement_point")), "resource_name", "inner")
+    rows = rows.select(
+        "settlement_point", F.to_date(ts).alias("delivery_date"), (F.hour(ts) + 1).alias("delivery_hour"),
         (F.floor(F.minute(ts) / 15) + 1).cast("int").alias("delivery_interval"),
         C.flag_or_n("repeated_hour_flag").alias("dst_flag"),
-    )
+        "resource_name", "_reported_name", "sced_timestamp", "repeated_hour_flag", "base_point")
+    clustered = rows.repartition(*PRICE_KEY)
+    runs = clustered.groupBy(*PRICE_KEY, "resource_name", "_reported_name", "sced_timestamp",
+                             "repeated_hour_flag").agg(F.max("base_point").alias("base_point"))
+    return runs.drop("_reported_name")
 
 
-INTERVAL_KEY = ["delivery_date", "delivery_hour", "delivery_interval", "dst_flag"]
+def price_runs(runs: DataFrame, rt_clean: DataFrame, fallback_hub: str = config.FALLBACK_HUB) -> DataFrame:
+    """Attach to located runs the price of their interval: own point first (``node``), else the hub (``hub``).
+
+    Runs without either price are dropped. The hub's prices are one row per
+    interval of the calendar and are broadcast.
+    """
+    priced = rt_clean.filter(F.col("price").isNotNull())
+    node = priced.select(*PRICE_KEY, F.col("price").alias("node_price"))
+    hub = priced.filter(F.col("settlement_point") == fallback_hub).select(
+        *INTERVAL_KEY, F.col("price").alias("hub_price"))
+    j = runs.join(node, PRICE_KEY, "left").join(F.broadcast(hub), INTERVAL_KEY, "left")
+    return j.withColumn("price", F.coalesce("node_price", "hub_price")).withColumn(
+        "price_source",
+        F.when(F.col("node_price").isNotNull(), F.lit("node"))
+         .when(F.col("hub_price").isNotNull(), F.lit("hub")),
+    ).filter(F.col("price").isNotNull())
 
 
 def _priced(facts: DataFrame, points: DataFrame, rt_clean: DataFrame, fallback_hub: str,
@@ -117,7 +152,7 @@ def _priced(facts: DataFrame, points: DataFrame, rt_clean: DataFrame, fallback_h
     ).filter(F.col("price").isNotNull())
 
 
-def priced_dispatch(sced_clean: DataFrame, points: DataFrame, rt_clean: DataFrame,
+def priced_dispatch(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFrame,
                     fallback_hub: str = config.FALLBACK_HUB) -> DataFrame:
     """Every storage dispatch run of a registered battery with its 15-minute real-time price.
 
@@ -126,8 +161,7 @@ def priced_dispatch(sced_clean: DataFrame, points: DataFrame, rt_clean: DataFram
     point's if present (``node``), else the fallback hub's (``hub``); runs with
     neither are dropped.
     """
-    runs = dispatch_intervals(sced_clean)
-    j = _priced(runs, points, rt_clean, fallback_hub)
+    j = price_runs(located_runs(sced_raw, points), rt_clean, fallback_hub)
     return j.select("resource_name", "sced_timestamp", "repeated_hour_flag", "settlement_point",
                     "base_point", "price", "price_source", "delivery_date")
 
@@ -251,7 +285,7 @@ def ledger_from_disclosures(dam_raw: DataFrame, rt_rev: DataFrame) -> DataFrame:
     return _ledger_rows(d.unionByName(r))
 
 
-def flat_price_estimate(sced_clean: DataFrame, points: DataFrame, rt_clean: DataFrame,
+def flat_price_estimate(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFrame,
                         default_price: float = 50.0, minutes: int = config.DISPATCH_MINUTES) -> DataFrame:
     """Quick real-time revenue estimate per battery and year at one mean price per point-year.
 
@@ -259,8 +293,7 @@ def flat_price_estimate(sced_clean: DataFrame, points: DataFrame, rt_clean: Data
     point-year mean prices runs on a handful of rows per resource. A point without a
     price that year uses ``default_price``.
     """
-    runs = dispatch_intervals(sced_clean).filter(F.col("base_point").isNotNull())
-    runs = runs.join(points.select("resource_name", "settlement_point"), "resource_name", "inner")
+    runs = located_runs(sced_raw, points).filter(F.col("base_point").isNotNull())
     net = runs.groupBy("resource_name", "settlement_point", F.year("delivery_date").alias("year")).agg(
         F.sum(F.col("base_point") * F.lit(minutes / 60.0)).alias("net_mwh"))
     mean = (rt_clean.filter(F.col("price").isNotNull())
@@ -299,19 +332,18 @@ def hourly_mcpc_revenue(dam_raw: DataFrame, storage_type: str = config.STORAGE_T
     )
 
 
-def location_premium(sced_clean: DataFrame, points: DataFrame, rt_clean: DataFrame,
+def location_premium(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFrame,
                      hub: str = config.MARKET_HUB, minutes: int = config.DISPATCH_MINUTES) -> DataFrame:
     """Real-time revenue at each battery's own node minus the same dispatch priced at the hub.
 
-    Only runs where both the node and the hub have a price count.
+    Only runs where both the node and the hub have a price count. Runs meet node
+    prices co-partitioned (see :func:`located_runs`); the hub side is broadcast.
     """
-    runs = dispatch_intervals(sced_clean).filter(F.col("base_point").isNotNull())
+    runs = located_runs(sced_raw, points).filter(F.col("base_point").isNotNull())
     priced = rt_clean.filter(F.col("price").isNotNull())
-    node = priced.select("settlement_point", *INTERVAL_KEY, F.col("price").alias("node_price"))
+    node = priced.select(*PRICE_KEY, F.col("price").alias("node_price"))
     hubp = priced.filter(F.col("settlement_point") == hub).select(*INTERVAL_KEY, F.col("price").alias("hub_price"))
-    j = (runs.join(points.select("resource_name", "settlement_point"), "resource_name", "inner")
-         .join(node, ["settlement_point", *INTERVAL_KEY], "inner")
-         .join(hubp, INTERVAL_KEY, "inner"))
+    j = runs.join(node, PRICE_KEY, "inner").join(F.broadcast(hubp), INTERVAL_KEY, "inner")
     mwh = F.col("base_point") * F.lit(minutes / 60.0)
     out = j.groupBy("resource_name").agg(
         F.count(F.lit(1)).alias("n_runs"),

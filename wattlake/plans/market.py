@@ -107,7 +107,7 @@ class Market:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return settlement.priced_dispatch(self.sced, self.points, self.rt)
+        return settlement.priced_dispatch(self.raw("sced_dispatch"), self.points, self.rt)
 
     @cached_property
     def rt_rev(self) -> DataFrame:
