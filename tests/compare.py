@@ -60,10 +60,10 @@ def assert_same(spark_df, duck_df: pd.DataFrame, label: str = ""):
     """Fails unless both hold the same rows (floats to about 1e-6) with the Spark columns."""
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in duck_df.columns]
-    assert not missing, f"{label}: reference lacks columns {missing}"
+    assert not missing, f"{label}: the SQL lacks columns {missing}"
     left = _rows(spark_df.toPandas(), cols)
     right = _rows(duck_df, cols)
-    assert len(left) == len(right), f"{label}: {len(left)} rows from Spark, {len(right)} from the reference"
+    assert len(left) == len(right), f"{label}: {len(left)} rows from Spark, {len(right)} from the SQL"
     for i, (a, b) in enumerate(zip(left, right)):
         if not all(_close(x, y) for x, y in zip(a, b)):
             raise AssertionError(f"{label}: row {i} differs\n spark: {a}\n   ref: {b}")

@@ -355,15 +355,15 @@ def _tbx_daily(m: Market) -> DataFrame:
 
 def tbx_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per battery unit and day: day-ahead, real-time and blended arbitrage revenue."""
-    return _tbx_daily(Market(spark, root))
+    return _tbx_daily(Market(spark, root, materialize=True))
 
 
 def best_strategy(spark: SparkSession, root: str) -> DataFrame:
-    return arbitrage.best_strategy(_tbx_daily(Market(spark, root)))
+    return arbitrage.best_strategy(_tbx_daily(Market(spark, root, materialize=True)))
 
 
 def tbx_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root)
+    m = Market(spark, root, materialize=True)
     return arbitrage.tbx_summary(arbitrage.best_strategy(_tbx_daily(m)), m.prices)
 
 
