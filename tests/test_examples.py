@@ -192,3 +192,16 @@ def test_correction_wins_whatever_its_posting_time(spark):
     assert got == {"N": 12.0, "Y": 30.0}
     again = consolidate.rt_prices(raw.unionByName(raw).repartition(3))
     assert {r["dst_flag"]: r["price"] for r in again.collect()} == got
+
+
+def test_sasm_revenue_maps_products_and_skips_other_types(spark):
+    # made up for the test: a supplemental market report with its own column names.
+    rows = [("BAT1", "PWRSTR", "01/01/2024", 5, "RegDn", 4.0, 3.0), ("BAT1", "PWRSTR", "01/01/2024", 6, "RRSPFR", 2.0, 10.0),
+            ("BAT1", "PWRSTR", "01/01/2024", 7, "NSPIN", 1.0, None), ("GEN1", "CCGT", "01/01/2024", 5, "REGUP", 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "Resource string, Type string, Day string, HE int, Product string, MW double, "
+                                     "Price double")
+    cols = {"resource_name": "Resource", "resource_type": "Type", "delivery_date": "Day", "hour_ending": "HE",
+            "service": "Product", "award_mw": "MW", "mcpc": "Price"}
+    got = {(r["resource_name"], r["service"]): (r["revenue"], r["award_mwh"])
+           for r in settlement.sasm_revenue(df, cols).collect()}
+    assert got == {("BAT1", "REGDOWN"): (12.0, 4.0), ("BAT1", "RRS"): (20.0, 2.0), ("BAT1", "NONSPIN"): (0.0, 1.0)}
