@@ -45,6 +45,9 @@ def reference_sql(name: str) -> str:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d).strip().rstrip(';')}\n)" for d in deps)
     main = "\n".join(line for line in body.splitlines() if not line.startswith("--")).strip().rstrip(";")
+    head = main.split(None, 2)
+    if len(head) == 3 and head[0].upper() == "WITH" and head[1].upper() == "RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{head[2]}\n"
     if main[:4].upper() == "WITH":
         return f"WITH {ctes},\n{main[4:].lstrip()}\n"
     return f"WITH {ctes}\n{main}\n"
