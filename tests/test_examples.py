@@ -205,3 +205,21 @@ def test_sasm_revenue_maps_products_and_skips_other_types(spark):
     got = {(r["resource_name"], r["service"]): (r["revenue"], r["award_mwh"])
            for r in settlement.sasm_revenue(df, cols).collect()}
     assert got == {("BAT1", "REGDOWN"): (12.0, 4.0), ("BAT1", "RRS"): (20.0, 2.0), ("BAT1", "NONSPIN"): (0.0, 1.0)}
+
+
+def test_drop_year_mismatch_finds_a_file_spanning_new_year(spark):
+    from wattlake.operators import quality
+
+    # made up for the test: an archive dated 2025-01-01 whose first data row is still in 2024.
+    schema = "archive string, member string, line_no int, line string"
+    header = "SCEDTimestamp,RepeatedHourFlag,ConstraintID,ConstraintName,ShadowPrice"
+    lines = spark.createDataFrame([
+        ("sced_shadow_prices.20250101.zip", "a.csv", 1, header),
+        ("sced_shadow_prices.20250101.zip", "a.csv", 2, "12/31/2024 11:55:17 PM,N,1,X,5.0"),
+        ("sced_shadow_prices.20250101.zip", "a.csv", 3, "01/01/2025 00:00:17,N,1,X,6.0"),
+        ("sced_shadow_prices.20250101.zip", "b.csv", 1, header),
+        ("sced_shadow_prices.20250101.zip", "b.csv", 2, "01/01/2025 00:05:17,N,1,X,6.0"),
+        ("sced_shadow_prices.20250101_xml.zip", "c.xml", 1, "<xml/>"),
+    ], schema)
+    got = [(r["member"], r["file_year"], r["row_year"]) for r in quality.drop_year_mismatch(lines).collect()]
+    assert got == [("a.csv", 2025, 2024)]
