@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from wattlake.config import BatteryConfig
 from wattlake.operators import arbitrage, backtest, consolidate, indices, reports, settlement
