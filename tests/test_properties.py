@@ -65,3 +65,23 @@ def test_totals_agree_at_every_grain(spark):
     assert abs(daily - composition) < 1e-6 * max(1, abs(daily))
     assert m.ledger.groupBy("resource_name", "date").count().filter("count > 1").count() == 0
     assert m.ledger.filter(F.col("date") < dt.date(2000, 1, 1)).count() == 0
+
+
+PRICE_SCHEMA = ("settlement_point string, date date, market string, ts timestamp_ntz, dst_flag string, "
+                "hour_ending int, price double, step_minutes int")
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.floats(-100, 1000, allow_nan=False).map(lambda x: round(x, 2)), min_size=24, max_size=24),
+       st.lists(st.floats(-100, 3000, allow_nan=False).map(lambda x: round(x, 2)), min_size=96, max_size=96))
+def test_backtest_state_stays_within_the_battery(spark, da, rt):
+    from wattlake.operators import backtest
+
+    day = dt.date(2024, 1, 1)
+    rows = [("P", day, "DA", dt.datetime(2024, 1, 1, h), "N", h + 1, p, 60) for h, p in enumerate(da)]
+    rows += [("P", day, "RT", dt.datetime(2024, 1, 1, i // 4, 15 * (i % 4)), "N", i // 4 + 1, p, 15)
+             for i, p in enumerate(rt)]
+    acts = backtest.dispatch_backtest(spark.createDataFrame(rows, PRICE_SCHEMA)).collect()
+    assert all(0.0 <= a["state_mwh"] <= 200.0 for a in acts)
+    assert all(a["mwh"] >= 0 for a in acts)
+    assert all(a["action"] in ("charge", "discharge") for a in acts)
