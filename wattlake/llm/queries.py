@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import quality_rules, rule_ensemble, sequence_packing, source_mixture, url_rules, warc_archive
+from wattlake.llm import (
+    byte_language_id,
+    page_extraction,
+    quality_rules,
+    rule_ensemble,
+    sequence_packing,
+    source_mixture,
+    url_rules,
+    vector_search,
+    warc_archive,
+)
 from wattlake.llm.columns import stored
 from wattlake.llm.text_statistics import words_of
 from wattlake.sources.sinks import filesystem
@@ -81,3 +91,23 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     described = stored(spark, pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
                        "document_pieces")
     return sequence_packing.pack_pieces(described)
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicts every document's language, learnt from the texts of four fifths of the documents."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _fold(F.col("doc_id"), 5) == 0)
+    model = byte_language_id.fit_language_model(docs.where(~F.col("held_out")), "text", "lang", "doc_id")
+    return byte_language_id.identify_languages(docs.select("doc_id", "held_out", "text"), "text", model)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, "vec_id", "vector", F.col("vec_id") % 50 == 0)
+
+
+def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return page_extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
