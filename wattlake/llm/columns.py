@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.sources.workspace import run_folder
 
@@ -12,6 +13,16 @@ def private_name(name: str) -> str:
     return f"_{name}_{uuid.uuid4().hex[:12]}"
 
 
+def settled(condition: Column) -> Column:
+    """The same condition, kept where it is computed.
+
+    Spark moves a filter below the projections that prepare it by writing their expressions into
+    it, which repeats costly ones many times over. It never does so for a value that depends on
+    the row's number, as this one formally does.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, condition)
+
+
 def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` below the shared checkpoint folder and returns the written table.
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.llm.columns import settled
 from wattlake.llm.text_statistics import with_text_statistics
 
 
@@ -58,5 +59,5 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: Sequence[RatioRule
         passed = passed & rule.holds()
     judged = judged.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & passed)
+    judged = judged.withColumn("kept", settled(~F.col("base_failed") & passed))
     return judged.drop(*(needed - set(BASE_STATISTICS)))

@@ -11,6 +11,7 @@ from wattlake.llm import (
     quality_rules,
     rule_ensemble,
     sequence_packing,
+    shingle_join,
     source_mixture,
     url_rules,
     vector_search,
@@ -27,6 +28,9 @@ URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example
              ("block", "com/de/"))
 
 
+MIXTURE = {"weights": (3, 1, 2), "total_share": 1.5, "max_epochs": 2}
+
+
 def _fold(doc_id: Column, folds: int) -> Column:
     """A document's fold, from the CRC-32 of its id as text."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
@@ -44,8 +48,8 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     sized = stored(spark, docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")),
                    "document_sizes")
-    return source_mixture.mix_sources(sized, "doc_id", "source", "size", weights=(3, 1, 2), total_share=1.5,
-                                      max_epochs=2).select("doc_id", "size", "source_size", "target", "taken")
+    return source_mixture.mix_sources(sized, "doc_id", "source", "size", **MIXTURE).select(
+        "doc_id", "size", "source_size", "target", "taken")
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,3 +115,8 @@ def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
     return page_extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return shingle_join.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
