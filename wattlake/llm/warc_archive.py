@@ -72,9 +72,9 @@ def write_archives(planned: DataFrame, folder: str, page_id: str, url: str, payl
     def write(batches):
         fs, root = filesystem(folder)
         fs.create_dir(root, recursive=True)
-        path, records = f"{root.rstrip('/')}/pages-{uuid.uuid4().hex}.warc.gz", 0
+        name, records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
         now = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        with fs.open_output_stream(path, compression=None) as sink:
+        with fs.open_output_stream(f"{root.rstrip('/')}/{name}", compression=None) as sink:
             for batch in batches:
                 bodies = batch.column(2).cast(pa.binary())
                 keys, urls, digests, refers = (batch.column(i).to_pylist() for i in (0, 1, 3, 4))
@@ -94,7 +94,7 @@ def write_archives(planned: DataFrame, folder: str, page_id: str, url: str, payl
                             member.write(body[at:at + CHUNK_BYTES])
                         member.write(b"\r\n\r\n")
                     records += 1
-        yield pa.RecordBatch.from_pydict({"archive": [path], "records": pa.array([records], pa.int64())})
+        yield pa.RecordBatch.from_pydict({"archive": [f"{folder.rstrip('/')}/{name}"], "records": pa.array([records], pa.int64())})
 
     return rows.mapInArrow(write, "archive string, records long")
 
