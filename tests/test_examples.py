@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattlake.config import BatteryConfig
 from wattlake.operators import arbitrage, backtest, consolidate, indices, reports, settlement
@@ -193,17 +194,16 @@ def test_correction_wins_whatever_its_posting_time(spark):
     assert {r["dst_flag"]: r["price"] for r in again.collect()} == got
 
 
-def test_sasm_revenue_maps_products_and_skips_other_types(spark):
-    # made up for the test: a supplemental market report with its own column names.
-    rows = [("BAT1", "PWRSTR", "01/01/2024", 5, "RegDn", 4.0, 3.0), ("BAT1", "PWRSTR", "01/01/2024", 6, "RRSPFR", 2.0, 10.0),
-            ("BAT1", "PWRSTR", "01/01/2024", 7, "NSPIN", 1.0, None), ("GEN1", "CCGT", "01/01/2024", 5, "REGUP", 9.0, 9.0)]
-    df = spark.createDataFrame(rows, "Resource string, Type string, Day string, HE int, Product string, MW double, "
-                                     "Price double")
-    cols = {"resource_name": "Resource", "resource_type": "Type", "delivery_date": "Day", "hour_ending": "HE",
-            "service": "Product", "award_mw": "MW", "mcpc": "Price"}
-    got = {(r["resource_name"], r["service"]): (r["revenue"], r["award_mwh"])
-           for r in settlement.sasm_revenue(df, cols).collect()}
-    assert got == {("BAT1", "REGDOWN"): (12.0, 4.0), ("BAT1", "RRS"): (20.0, 2.0), ("BAT1", "NONSPIN"): (0.0, 1.0)}
+def test_sasm_revenue_adds_runs_and_skips_other_types(spark):
+    # made up for the test: two runs buy regulation down for one hour; the non-spin award has no price.
+    rows = [("1", "BAT1 ", "PWRSTR", 4.0, None, None, None, 3.0, None), ("2", "BAT1", "PWRSTR", 1.0, 2.0, 0.5, 1.0, 5.0, 10.0),
+            ("1", "GEN1", "CCGT", 9.0, 9.0, 9.0, 9.0, 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "sasm_id string, resource_name string, resource_type string, regdn_awarded double, "
+                                     "rrspfr_awarded double, rrsufr_awarded double, nspin_awarded double, regdn_mcpc double, rrs_mcpc double")
+    df = df.withColumn("delivery_date", F.lit("01/01/2024")).withColumns({
+        c: F.lit(None).cast("double") for c in ("regup_awarded", "rrsffr_awarded", "ecrss_awarded", "regup_mcpc", "ecrs_mcpc", "nspin_mcpc")})
+    got = {(r["resource_name"], r["service"]): (r["revenue"], r["award_mwh"]) for r in settlement.sasm_revenue(df).collect()}
+    assert got == {("BAT1", "REGDOWN"): (17.0, 5.0), ("BAT1", "RRS"): (25.0, 2.5), ("BAT1", "NONSPIN"): (0.0, 1.0)}
 
 
 def test_drop_year_mismatch_finds_a_file_spanning_new_year(spark):

@@ -353,39 +353,32 @@ def location_premium(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFrame
     return out.withColumn("premium", F.col("node_revenue") - F.col("hub_revenue"))
 
 
-# Roles of the columns of a supplemental ancillary-service market (SASM) award report, and their default names.
-SASM_COLUMNS = {"resource_name": "resource_name", "resource_type": "resource_type", "delivery_date": "delivery_date",
-                "hour_ending": "hour_ending", "service": "ancillary_type", "award_mw": "awarded_mw", "mcpc": "mcpc"}
+# Award columns of the supplemental ancillary-service market (SASM) report that make up each reserve service, and its price.
+SASM_SERVICES = {
+    "REGUP": (("regup_awarded",), "regup_mcpc"),
+    "REGDOWN": (("regdn_awarded",), "regdn_mcpc"),
+    "RRS": (("rrspfr_awarded", "rrsffr_awarded", "rrsufr_awarded"), "rrs_mcpc"),
+    "ECRS": (("ecrss_awarded",), "ecrs_mcpc"),
+    "NONSPIN": (("nspin_awarded",), "nspin_mcpc"),
+}
 
-# Product names of the supplemental market mapped to the ledger's five reserve services.
-SASM_SERVICES = {"REGUP": "REGUP", "REGDN": "REGDOWN", "REGDOWN": "REGDOWN", "RRS": "RRS", "RRSPFR": "RRS",
-                 "RRSFFR": "RRS", "RRSUFR": "RRS", "ECRS": "ECRS", "ECRSS": "ECRS", "ECRSM": "ECRS", "NSPIN": "NONSPIN",
-                 "NONSPIN": "NONSPIN"}
 
-
-def sasm_revenue(sasm: DataFrame, columns=None, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
+def sasm_revenue(sasm: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
     """Reserve revenue of batteries from supplemental ancillary-service market awards.
 
-    The supplemental market reports one row per award (resource, delivery hour,
-    product, awarded MW and clearing price) under its own column names, given by
-    ``columns`` (role to name, see ``SASM_COLUMNS``). Products map to the five
-    reserve services; unknown products are kept under their own upper-cased name.
-    Revenue is the sum of award x clearing price per resource, delivery date and
-    service, like :func:`as_revenue`; a null price contributes nothing. When the
-    report has a resource-type column only storage rows count.
+    The report has one row per market run, resource and hour, with award columns and a clearing
+    price for every service. Each run buys on top of the earlier ones, so their awards add up.
+    Returns award x clearing price summed per resource, day and service, like :func:`as_revenue`;
+    an award without a price counts in ``award_mwh`` and earns nothing.
     """
-    cols = {**SASM_COLUMNS, **(columns or {})}
-    rows = sasm
-    if cols["resource_type"] in sasm.columns:
-        rows = rows.filter(F.col(cols["resource_type"]) == storage_type)
-    product = F.upper(F.trim(F.col(cols["service"])))
-    mapping = F.create_map(*[F.lit(x) for kv in SASM_SERVICES.items() for x in kv])
-    service = F.coalesce(F.element_at(mapping, product), product)
-    date = F.coalesce(C.market_date(F.col(cols["delivery_date"]).cast("string")),
-                      F.col(cols["delivery_date"]).try_cast("date"))
-    award = F.col(cols["award_mw"]).try_cast("double")
-    price = F.col(cols["mcpc"]).try_cast("double")
-    return (rows.filter(award.isNotNull())
-            .groupBy(F.trim(F.col(cols["resource_name"])).alias("resource_name"), date.alias("delivery_date"),
-                     service.alias("service"))
-            .agg(F.coalesce(F.sum(award * price), F.lit(0.0)).alias("revenue"), F.sum(award).alias("award_mwh")))
+    def award(names):
+        held = F.coalesce(*names)
+        return F.when(held.isNotNull(), sum((F.coalesce(F.col(n), F.lit(0.0)) for n in names), F.lit(0.0)))
+
+    services = F.array(*[F.struct(F.lit(service).alias("service"), award(names).alias("award_mw"), F.col(price).alias("mcpc"))
+                         for service, (names, price) in SASM_SERVICES.items()])
+    awards = sasm.filter(F.col("resource_type") == storage_type).select(
+        F.trim("resource_name").alias("resource_name"), C.market_date("delivery_date").alias("delivery_date"), F.inline(services))
+    return (awards.filter(F.col("award_mw").isNotNull()).groupBy("resource_name", "delivery_date", "service")
+            .agg(F.coalesce(F.sum(F.col("award_mw") * F.col("mcpc")), F.lit(0.0)).alias("revenue"),
+                 F.sum("award_mw").alias("award_mwh")))

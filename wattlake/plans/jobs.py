@@ -16,6 +16,7 @@ from wattlake.config import BatteryConfig
 from wattlake.operators import arbitrage, backtest, consolidate, indices, quality, registry, reports, settlement
 from wattlake.plans.market import Market
 from wattlake.sources import sinks
+from wattlake.sources.tables import read_table
 from wattlake.sources.workspace import run_folder
 
 
@@ -205,10 +206,15 @@ def daily_ledger(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     m.master.write.mode("overwrite").parquet(path + "/master_list")
     cols = m.ledger.columns
     led = _write_read(spark, m.ledger.withColumn("year", F.year("date")), path + "/ledger", cols=cols)
-    sinks.export_csv(led, path + "/ledger_csv")
+    sinks.export_csv(led, path + "/ledger_csv", max_rows=None)
     return led
 
 
+def sasm_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Reserve revenue per battery, day and service from supplemental market awards."""
+    return settlement.sasm_revenue(read_table(spark, root, "sasm_awards"))
+
+
 def hourly_mcpc_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Reserve revenue with one clearing price per hour and service applied to every battery."""
     return settlement.hourly_mcpc_revenue(Market(spark, root).dam)

@@ -2,8 +2,7 @@
 -- Index of the 100 largest qualifying batteries adjusted for mean duration, overall and by duration class.
 WITH months AS (
   SELECT resource_name, sum(active_months) AS months FROM annual_revenue GROUP BY 1
-), need AS (SELECT least(6, max(months)) AS need FROM months),
-avail AS (
+), avail AS (
   SELECT trim(resource_name) AS resource_name,
          count(*) FILTER (WHERE coalesce(resource_status, '') <> 'OUT') / count(*) AS availability
   FROM (SELECT DISTINCT ON (sced_timestamp, repeated_hour_flag, resource_name) * FROM sced_dispatch)
@@ -15,7 +14,7 @@ avail AS (
   SELECT b.resource_name, b.capacity_mw, b.revenue_per_mw_year, coalesce(s.dur, 2.0) AS d
   FROM annualized_breakdown b LEFT JOIN months m USING (resource_name) LEFT JOIN avail a USING (resource_name)
   LEFT JOIN spec s USING (resource_name)
-  WHERE b.capacity_mw >= 10 AND coalesce(m.months, 0) >= (SELECT need FROM need)
+  WHERE b.capacity_mw >= 10 AND coalesce(m.months, 0) >= 6
     AND coalesce(a.availability, 0.0) >= 0.8
 ), top AS (
   SELECT *, CASE WHEN d <= 1 THEN '<=1h' WHEN d <= 2 THEN '1-2h' ELSE '>2h' END AS cls FROM q

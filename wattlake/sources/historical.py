@@ -50,9 +50,9 @@ def read_reports(spark: SparkSession, path: str, glob: str = "*.csv", required=(
 
 
 def first_csv_members(lines: DataFrame) -> DataFrame:
-    """Lines of the first CSV member (in member-name order) of each archive."""
+    """Lines of the first CSV member, in the archive's own order, of each archive."""
     csv = lines.filter(F.lower(F.col("member")).endswith(".csv"))
-    first = csv.groupBy("archive").agg(F.min("member").alias("member"))
+    first = csv.groupBy("archive").agg(F.min_by("member", "member_no").alias("member"))
     return csv.join(first, ["archive", "member"], "left_semi")
 
 

@@ -30,10 +30,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=("year",), sort_c
         .parquet(path))
 
 
-def export_csv(df: DataFrame, path: str, max_rows: int = CSV_MAX_ROWS) -> bool:
-    """Headered CSV copy of a table; skipped with a warning above ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
+def export_csv(df: DataFrame, path: str, max_rows: int | None = CSV_MAX_ROWS) -> bool:
+    """Headered CSV copy of a table; skipped with a warning above ``max_rows`` rows (None: never)."""
+    n = 0 if max_rows is None else df.count()
+    if max_rows is not None and n > max_rows:
         log.warning("CSV export of %s skipped: %d rows is above the limit of %d", path, n, max_rows)
         return False
     df.write.mode("overwrite").option("header", True).csv(path)

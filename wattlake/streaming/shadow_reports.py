@@ -3,8 +3,8 @@
 New ZIP archives land in a folder. A ``binaryFile`` file stream lists each
 archive once (the stream checkpoint records what was processed); every
 micro-batch unpacks its archives on the executors, parses the CSV lines by
-header name exactly as the batch consolidation does, and appends the rows whose
-key is not yet in the yearly table. The archives of every batch, with the
+header name exactly as the batch consolidation does, and merges them with the table's
+days that it touches: of a row posted again, the latest archive's copy wins, as in the batch job. The archives of every batch, with the
 reason when one was skipped, are recorded in a manifest table beside it.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import consolidate
+from wattlake.operators.dedup import latest_by_key
 from wattlake.sources.archives import unpack_archives
 from wattlake.sources.reports import XML_SUFFIX
 from wattlake.streaming.merge import BatchMerger, touched
@@ -21,7 +22,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 SHADOW_KEY = ["sced_timestamp", "repeated_hour_flag", "constraint_id"]
 SHADOW_TABLE_COLUMNS = ["sced_timestamp", "repeated_hour_flag", "constraint_id", "constraint_name", "shadow_price",
-                        "max_shadow_price", "limit_mw", "value_mw", "violated_mw"]
+                        "max_shadow_price", "limit_mw", "value_mw", "violated_mw", "archive"]
+SHADOW_PARTITIONS = ["year", "report_day"]
 
 
 def ingest_shadow_reports(spark: SparkSession, landing: str, table: str, state: str,
@@ -41,12 +43,15 @@ def ingest_shadow_reports(spark: SparkSession, landing: str, table: str, state:
 
     def build(batch: DataFrame, current):
         lines = unpack_archives(batch.filter(~F.col("path").endswith(XML_SUFFIX)))
-        rows = consolidate.sced_shadow_prices(lines, family).select(*SHADOW_TABLE_COLUMNS, "year")
-        if current is not None:
-            rows = rows.join(touched(current, rows, ["year"]).select(*SHADOW_KEY), SHADOW_KEY, "left_anti")
-        return rows
+        rows = consolidate.sced_shadow_prices(lines, family).withColumn("report_day", F.to_date("sced_timestamp"))
+        rows = rows.select(*SHADOW_TABLE_COLUMNS, *SHADOW_PARTITIONS)
+        if current is None:
+            return rows
+        both = touched(current, rows, SHADOW_PARTITIONS).select(*rows.columns).unionByName(rows)
+        # An archive is never split over batches, so its name alone orders copies from different batches.
+        return latest_by_key(both, SHADOW_KEY, ["archive"], keep=[c for c in rows.columns if c not in SHADOW_KEY])
 
-    merger = BatchMerger(spark, table, f"{state}/batches", ["year"], build, append=True, key_cols=SHADOW_KEY)
+    merger = BatchMerger(spark, table, f"{state}/batches", SHADOW_PARTITIONS, build)
     batches = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
