@@ -59,6 +59,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root for _, root in expected.values()})
 
 
+@pytest.mark.parametrize("length", [40, 260])
+def test_many_copies_around_the_threshold(spark, length):
+    """One large group whose members link with its centre, with each other only, or just miss every link (made up)."""
+    rng = random.Random(length)
+    words = [f"w{i}" for i in range(length)]
+    rows = []
+    for doc in range(220):
+        copy = list(words)
+        for _ in range(rng.randint(0, 1 + length // 22)):
+            copy[rng.randrange(length)] = rng.choice(["one", "two"])
+        rows.append((doc, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = _plain_components(rows)
+    assert len({root for _, root in expected.values()}) > 5
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

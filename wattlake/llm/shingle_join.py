@@ -122,11 +122,11 @@ def light_below(described: DataFrame) -> int:
 
 
 def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
-    """The keys that each set is found by: ``key``, ``doc``, ``size``, ``place`` and ``paired``.
+    """The keys that each set is found by: ``key``, ``doc``, ``size``, ``place``, ``rest`` and ``paired``.
 
     A set of ``light`` or more tokens has its first tokens as keys; a smaller one has the pairs of its first
     tokens, and single tokens too if a set of ``light`` tokens could be its partner. ``place`` is the key's (first) position in
-    the set's order.
+    the set's order, and ``rest`` the most tokens that it can share with a set whose first common key this is.
     """
     nearly = _least_overlap(light)
 
@@ -140,11 +140,12 @@ def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
                 spare = size - _least_overlap(size)
                 ordered = _in_order(tokens, cells.value)[0][:spare + 2]
                 if size >= nearly:
-                    found.append((ordered[:spare + 1], doc, size, np.arange(min(size, spare + 1)), False))
+                    places = np.arange(min(size, spare + 1))
+                    found.append((ordered[:spare + 1], doc, size, places, size - places, False))
                 if size < light:
                     one, other = np.triu_indices(len(ordered), 1)
                     found.append((ordered[one] * np.uint64(3) + (ordered[other] ^ (ordered[other] >> np.uint64(29))),
-                                  doc, size, one, True))
+                                  doc, size, one, size - other + 1, True))
             if found:
                 lengths = [len(f[0]) for f in found]
                 yield pa.RecordBatch.from_arrays([
@@ -152,10 +153,11 @@ def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
                     pa.array(np.repeat(np.array([f[1] for f in found], dtype=np.int64), lengths)),
                     pa.array(np.repeat(np.array([f[2] for f in found], dtype=np.int32), lengths)),
                     pa.array(np.concatenate([f[3] for f in found]).astype(np.int32)),
-                    pa.array(np.repeat(np.array([f[4] for f in found]), lengths))],
-                    names=["key", "doc", "size", "place", "paired"])
+                    pa.array(np.concatenate([f[4] for f in found]).astype(np.int32)),
+                    pa.array(np.repeat(np.array([f[5] for f in found]), lengths))],
+                    names=["key", "doc", "size", "place", "rest", "paired"])
 
-    return _by_sets(docs, keys, "key long, doc long, size int, place int, paired boolean")
+    return _by_sets(docs, keys, "key long, doc long, size int, place int, rest int, paired boolean")
 
 
 def _could_link(one: Column, other: Column) -> Column:
@@ -199,21 +201,25 @@ def _pairs(met: DataFrame, one: Column, other: Column) -> DataFrame:
     return met.select(F.least(one, other).alias("left"), F.greatest(one, other).alias("right")).distinct()
 
 
-def _crossing_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+def _crossing_pairs(members: DataFrame, components: DataFrame, light: int) -> DataFrame:
     """Pairs of members of a list that are in different components and may still link.
 
-    Members of a list's main component don't meet each other, so a list costs its length times the few that stand apart.
+    Members of a list's main component don't meet each other. Nor do two sets whose tokens from the key on are too few
+    for a link: a pair that links has enough of them at the first key it shares, and need not be found at any other.
+    Two sets below ``light`` meet in the lists of pairs alone.
     """
     placed = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
     mixed = placed.groupBy("key", "component").agg(F.count("*").alias("held")).groupBy("key").agg(
         F.max_by("component", F.struct("held", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    placed = placed.join(mixed, "key").select("key", "main", F.struct("doc", "size", "place", "before", "component").alias("one"))
+    placed = placed.join(mixed, "key").select(
+        "key", "main", "paired", F.struct("doc", "size", "rest", "component").alias("one"))
     apart = placed.where(F.col("one")["component"] != F.col("main")).select("key", F.col("one").alias("other"))
     one, other = F.col("one"), F.col("other")
+    enough = F.least(one["rest"], other["rest"]) * (100 + PERCENT) >= PERCENT * (one["size"] + other["size"])
     met = placed.join(apart, "key").where(
-        (one["component"] != other["component"])
-        & ((one["component"] == F.col("main")) | (one["doc"] < other["doc"])) & _could_link(one, other))
+        (one["component"] != other["component"]) & ((one["component"] == F.col("main")) | (one["doc"] < other["doc"]))
+        & enough & (F.col("paired") | (F.greatest(one["size"], other["size"]) >= light)))
     return _pairs(met, one["doc"], other["doc"])
 
 
@@ -234,7 +240,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     copies = described.join(classes.where("copies > 1"), "digest").where("doc <> first").select("doc").distinct()
     distinct = _only(docs.where("doc is not null"), stored(spark, copies, "copy_ids"), "left_anti")
 
-    keys = list_keys(distinct, cells, light_below(described))
+    light = light_below(described)
+    keys = list_keys(distinct, cells, light)
     met = keys.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
     members = keys.join(met, "key")
     earlier = F.row_number().over(Window.partitionBy("doc", "paired").orderBy("place")) - 1
@@ -242,7 +249,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     links = stored(spark, verified_links(distinct, stored(spark, _central_pairs(members), "central_pairs")), "central_links")
     components = stored(spark, connected_components(links), "central_components")
-    crossing = stored(spark, _crossing_pairs(members, components), "crossing_pairs")
+    crossing = stored(spark, _crossing_pairs(members, components, light), "crossing_pairs")
     more = stored(spark, verified_links(distinct, crossing), "crossing_links")
     components = connected_components(links.unionByName(more))
 
