@@ -132,6 +132,21 @@ def tbx_daily(units: DataFrame, prices: DataFrame, windows: DataFrame, blended:
     )
 
 
+def arbitrage_capture(ledger: DataFrame, daily: DataFrame, specs: DataFrame) -> DataFrame:
+    """Share of the achievable two-hour arbitrage value that each battery earned from energy, by month.
+
+    ``daily`` is :func:`tbx_daily`. A day's benchmark is the better market's value summed over the resource's
+    units; only days with both a ledger row and a benchmark count. The share is null where there was nothing to earn.
+    """
+    owners = specs.filter(F.trim("resource_name") != "").select("unit_name", F.trim("resource_name").alias("resource_name"))
+    best = daily.join(owners, "unit_name").groupBy("resource_name", "date").agg(
+        F.greatest(F.sum("da_revenue"), F.sum("rt_revenue")).alias("potential"))
+    days = ledger.select("resource_name", "date", "energy").join(best, ["resource_name", "date"])
+    months = days.groupBy("resource_name", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("energy").alias("earned"), F.sum("potential").alias("potential"))
+    return months.withColumn("capture", ratio("earned", "potential", zero=None))
+
+
 def best_strategy(daily: DataFrame) -> DataFrame:
     """The best of the three strategies per unit and day; ties go to Blended, then RealTime."""
     best = F.greatest("da_revenue", "rt_revenue", "blended_revenue")

@@ -143,6 +143,36 @@ def top100_index(breakdown: DataFrame, specs: DataFrame, annual: DataFrame, avai
     return g.select("group", idx.alias("index"), "n", "total_mw", "mean_duration_hours")
 
 
+def top100_subindices(breakdown: DataFrame, specs: DataFrame, ledger: DataFrame, avail: DataFrame, min_mw: float = 10.0,
+                      min_hours: float = 0.5, min_age_months: int = 6, min_availability: float = 0.8, n: int = 100,
+                      base_hours: float = 2.0, exponent: float = 0.3) -> DataFrame:
+    """Duration-adjusted indices of the ``n`` largest eligible batteries by duration, strategy and age.
+
+    Age is the number of full calendar months from commissioning to the ledger's last day. The strategy is
+    ``ARB`` or ``AS`` where energy or reserves bring over 70% of revenue, else ``HYB``.
+    """
+    last, since = F.col("_last"), F.col("commissioning_date")
+    age = ((F.year(last) - F.year(since)) * 12 + F.month(last) - F.month(since)
+           - F.when(F.dayofmonth(last) < F.dayofmonth(since), 1).otherwise(0))
+    j = (breakdown.join(_specs_by_resource(specs), "resource_name").join(avail, "resource_name")
+         .withColumn("_last", ledger.agg(F.max("date")).scalar()).withColumn("_age", age))
+    q = j.filter((F.col("capacity_mw") >= min_mw) & (F.col("duration_hours") >= min_hours)
+                 & (F.col("_age") >= min_age_months) & (F.col("availability") >= min_availability))
+    top = q.orderBy(F.desc("capacity_mw"), F.asc("resource_name")).limit(n)
+    hours, share = F.col("duration_hours"), lambda c: ratio(c, "total_annual")
+    bands = {
+        "duration": F.when(hours < 1.5, "ST").when(hours < 3, "MT").otherwise("LT"),
+        "strategy": F.when(share("energy_annual") > 0.7, "ARB").when(share("ancillary_annual") > 0.7, "AS").otherwise("HYB"),
+        "vintage": F.when(F.col("_age") < 12, "NEW").when(F.col("_age") < 36, "EST").otherwise("VET"),
+    }
+    rows = top.select("capacity_mw", "revenue_per_mw_year", "duration_hours", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("category"), b.alias("band")) for c, b in bands.items()])))
+    weighted = ratio(F.sum(F.col("revenue_per_mw_year") * F.col("capacity_mw")), F.sum("capacity_mw"))
+    return rows.groupBy("category", "band").agg(
+        (weighted * F.pow(F.lit(base_hours) / F.avg("duration_hours"), F.lit(exponent))).alias("index"),
+        F.count(F.lit(1)).alias("n"))
+
+
 def tiered_indices(ledger: DataFrame, breakdown: DataFrame, weight_cap_mw: float = 200.0,
                    top_quality: int = 25, top_plain: int = 10) -> DataFrame:
     """Daily all-fleet, top-25 and top-10 revenue-per-MW indices with ratios and changes.

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from wattlake import config
 from wattlake.config import BatteryConfig
-from wattlake.operators import arbitrage, backtest, consolidate, indices, quality, registry, reports, settlement
+from wattlake.operators import (
+    arbitrage,
+    backtest,
+    consolidate,
+    indices,
+    mixed_reports,
+    quality,
+    registry,
+    reports,
+    settlement,
+)
 from wattlake.plans.market import Market
 from wattlake.sources import sinks
 from wattlake.sources.tables import read_table
@@ -98,6 +108,27 @@ def consolidate_sced_dispatch(spark: SparkSession, root: str, out: str = None) -
     return _write_read(spark, df, _out(spark, out, "sced_dispatch"), partition_cols=("year", "month"), cols=cols)
 
 
+def consolidate_mixed_reports(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Price and constraint reports of every family in one table, stored by dataset and year.
+
+    Beside the table lie the files that were left out, with the reason (``left_out_files``), and
+    the columns that each dataset's files have (``columns_seen``).
+    """
+    m = Market(spark, root)
+    tables = m.raw("dam_prices"), m.raw("rt_prices"), m.raw("report_lines")
+    path = _out(spark, out, "mixed_reports")
+    mixed_reports.left_out_files(tables[-1]).write.mode("overwrite").parquet(path + "/left_out_files")
+    mixed_reports.columns_seen(*tables).write.mode("overwrite").parquet(path + "/columns_seen")
+    return _write_read(spark, mixed_reports.mixed_reports(*tables), path + "/table", partition_cols=("dataset", "year"),
+                       cols=[*mixed_reports.KEYS, "price", "year"])
+
+
+def congestion_by_constraint(spark: SparkSession, root: str) -> DataFrame:
+    """Which constraints bind each month, at what shadow price, and whether the day-ahead market foresaw them."""
+    rows = mixed_reports.shadow_rows(Market(spark, root).raw("report_lines"))
+    return mixed_reports.congestion_by_constraint(mixed_reports.one_per_interval(rows))
+
+
 def as_price_table(spark: SparkSession, root: str) -> DataFrame:
     """Wide hourly ancillary-service clearing prices of the nine day-ahead products."""
     return consolidate.as_price_table(Market(spark, root).as_clean)
@@ -314,7 +345,7 @@ def operational_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_matrix(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return reports.monthly_matrix(Market(spark, root).ledger, n)
+    return reports.monthly_matrix(Market(spark, root, materialize=True).ledger, n)
 
 
 def resource_year_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -364,6 +395,12 @@ def tbx_daily(spark: SparkSession, root: str) -> DataFrame:
     return _tbx_daily(Market(spark, root, materialize=True))
 
 
+def arbitrage_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Settled energy revenue of each battery against its price-only benchmark, by month."""
+    m = Market(spark, root, materialize=True)
+    return arbitrage.arbitrage_capture(m.ledger, _tbx_daily(m), m.specs)
+
+
 def best_strategy(spark: SparkSession, root: str) -> DataFrame:
     return arbitrage.best_strategy(_tbx_daily(Market(spark, root, materialize=True)))
 
@@ -445,11 +482,11 @@ def mcpc_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deployment_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.deployment_profile(Market(spark, root).sced)
+    return quality.deployment_profile(Market(spark, root).storage_runs)
 
 
 def dispatch_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dispatch_profile(Market(spark, root).sced)
+    return quality.dispatch_profile(Market(spark, root).storage_runs)
 
 
 def route_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -499,7 +536,14 @@ def composite_index(spark: SparkSession, root: str) -> DataFrame:
 
 def top100_index(spark: SparkSession, root: str) -> DataFrame:
     m = Market(spark, root, materialize=True)
-    return indices.top100_index(m.breakdown, m.specs, m.annual, indices.availability(m.sced))
+    return indices.top100_index(m.breakdown, m.specs, m.annual, indices.availability(m.storage_runs))
+
+
+def top100_subindices(spark: SparkSession, root: str) -> DataFrame:
+    """Sub-indices of the 100 largest eligible batteries by duration, strategy and age."""
+    m = Market(spark, root, materialize=True)
+    runs = consolidate.storage_rows(m.raw("sced_dispatch")).distinct()
+    return indices.top100_subindices(m.breakdown, m.specs, m.ledger, indices.availability(runs))
 
 
 def tiered_indices(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,11 @@ class Market:
     def sced(self) -> DataFrame:
         return consolidate.sced_dispatch(self.raw("sced_dispatch"))
 
+    @cached_property
+    def storage_runs(self) -> DataFrame:
+        """Dispatch runs of batteries alone; the other plants' rows are left out in the scan."""
+        return consolidate.sced_dispatch(consolidate.storage_rows(self.raw("sced_dispatch")))
+
     @cached_property
     def dam(self) -> DataFrame:
         return self.raw("dam_awards")
