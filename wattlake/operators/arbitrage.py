@@ -209,15 +209,14 @@ def rt_range_potential(batteries: DataFrame, prices: DataFrame, min_prices: int
     return j.select("resource_name", "date", "n_prices", value.alias("value"))
 
 
-def modelled_daily_revenue(batteries: DataFrame, prices: DataFrame, regup_rate: float = 5.0,
+def modelled_daily_revenue(batteries: DataFrame, prices: DataFrame, da_prices: DataFrame, regup_rate: float = 5.0,
                            regdown_rate: float = 3.0, reg_share: float = 0.1) -> DataFrame:
-    """Modelled daily revenue per battery on every calendar day of the day-ahead price period.
+    """Modelled daily revenue per battery on every calendar day from the first to the last of ``da_prices``.
 
     Energy is the day-ahead arbitrage plus the real-time range value (0 where none);
     regulation income is assumed at ``MW x share x rate``. Days with total 0 are dropped.
     """
-    da_days = prices.filter(F.col("market") == "DA").agg(
-        F.sequence(F.min("date"), F.max("date")).alias("days"))
+    da_days = da_prices.agg(F.sequence(F.min("delivery_date"), F.max("delivery_date")).alias("days"))
     grid = batteries.select("resource_name", "mw", F.explode(da_days.scalar()).alias("date"))
     dam = dam_arbitrage_potential(batteries, prices).select("resource_name", "date", F.col("value").alias("dv"))
     rt = rt_range_potential(batteries, prices).select("resource_name", "date", F.col("value").alias("rv"))

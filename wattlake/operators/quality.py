@@ -198,3 +198,8 @@ def drop_year_mismatch(lines: DataFrame) -> DataFrame:
     out = first.select("archive", "member", F.year(R.archive_date()).alias("file_year"),
                        F.year("d").alias("row_year"))
     return out.filter(F.col("file_year") != F.col("row_year"))
+
+
+def without_wrong_years(lines: DataFrame) -> DataFrame:
+    """Report lines without the files that :func:`drop_year_mismatch` lists; damaged-archive markers stay."""
+    return lines.join(drop_year_mismatch(lines).select("archive", "member"), ["archive", "member"], "left_anti")

@@ -69,17 +69,24 @@ def consolidate_as_prices(spark: SparkSession, root: str, out: str = None) -> Da
     return _write_read(spark, df, _out(spark, out, "as_prices"), cols=cols)
 
 
+def _report_lines(spark: SparkSession, root: str, skip_wrong_years: bool) -> DataFrame:
+    lines = Market(spark, root).raw("report_lines")
+    return quality.without_wrong_years(lines) if skip_wrong_years else lines
+
+
 SHADOW_COLUMNS = ["constraint_id", "constraint_name", "shadow_price", "max_shadow_price", "limit_mw",
                   "value_mw", "violated_mw"]
 
 
-def consolidate_sced_shadow_prices(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+def consolidate_sced_shadow_prices(spark: SparkSession, root: str, out: str = None,
+                                   skip_wrong_years: bool = False) -> DataFrame:
     """Archived 5-minute shadow-price report lines to one typed table, stored by year.
 
     The archives skipped as XML or damaged are written beside the table
-    (``skipped_archives``) so they can be followed up.
+    (``skipped_archives``) so they can be followed up. With ``skip_wrong_years`` the files
+    that :func:`drop_year_mismatch` lists are left out.
     """
-    lines = Market(spark, root).raw("report_lines")
+    lines = _report_lines(spark, root, skip_wrong_years)
     path = _out(spark, out, "sced_shadow_prices")
     consolidate.skipped_archives(lines).write.mode("overwrite").parquet(path + "/skipped_archives")
     cols = ["sced_timestamp", "repeated_hour_flag", *SHADOW_COLUMNS]
@@ -87,9 +94,10 @@ def consolidate_sced_shadow_prices(spark: SparkSession, root: str, out: str = No
     return _write_read(spark, df, path + "/table", cols=cols)
 
 
-def consolidate_dam_shadow_prices(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+def consolidate_dam_shadow_prices(spark: SparkSession, root: str, out: str = None,
+                                  skip_wrong_years: bool = False) -> DataFrame:
     """Archived day-ahead shadow-price report lines to one typed hourly table, stored by year."""
-    lines = Market(spark, root).raw("report_lines")
+    lines = _report_lines(spark, root, skip_wrong_years)
     cols = ["delivery_date", "hour_ending", "dst_flag", *SHADOW_COLUMNS]
     df = consolidate.dam_shadow_prices(lines).select(*cols, "year")
     return _write_read(spark, df, _out(spark, out, "dam_shadow_prices"), cols=cols)
@@ -438,7 +446,7 @@ def rt_range_potential(spark: SparkSession, root: str) -> DataFrame:
 
 def modelled_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = Market(spark, root)
-    return arbitrage.modelled_daily_revenue(m.batteries, m.prices)
+    return arbitrage.modelled_daily_revenue(m.batteries, m.prices, m.da)
 
 
 def modelled_annual_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 WITH b AS (SELECT p.resource_name, m.max_capacity_mw AS mw
            FROM resolved_settlement_points p JOIN storage_master_list m USING (resource_name)),
      days AS (SELECT CAST(unnest(generate_series(min(delivery_date), max(delivery_date), INTERVAL 1 DAY)) AS DATE) AS date
-              FROM consolidate_dam_prices WHERE price IS NOT NULL),
+              FROM consolidate_dam_prices),
      g AS (
   SELECT b.resource_name, days.date,
          coalesce(d.value, 0.0) + coalesce(r.value, 0.0) AS energy, b.mw * 0.1 * 5 AS regup, b.mw * 0.1 * 3 AS regdown
