@@ -153,7 +153,7 @@ def sced_dispatch(raw: DataFrame) -> DataFrame:
     """5-minute dispatch disclosure without re-posted copies, with market-calendar columns.
 
     Rows equal in (timestamp, repeated-hour flag, resource) are copies of one
-    dispatch run, so the run is kept once (a hash aggregate, combined map-side).
+    dispatch run, so the run is kept once; copies are combined before the shuffle.
     ``hour_ending`` is the clock hour + 1, ``slot15`` the quarter within the hour
     and ``interval_start`` the run time floored to its 15-minute interval.
     """

@@ -1,9 +1,9 @@
 """Keyed deduplication: the latest publication of a business key wins.
 
 A republished report replaces the earlier value of the same key. Rather than a
-window ``row_number()`` (which shuffles and sorts every row), the winner is
-picked with ``max_by`` in a hash aggregate: Spark combines map-side before the
-shuffle, so a heavily republished key costs one partial row per task.
+window ``row_number()`` (which shuffles every row), the winner is picked with
+``max_by``: Spark combines the copies within each task before the shuffle, so a
+heavily republished key costs one partial row per task. As rows hold text, this is a sort-based aggregation.
 """
 
 from pyspark.sql import DataFrame
