@@ -135,10 +135,10 @@ def test_language_model_gradient():
     reader.table, reader.recurrence = reader.table.astype(float), reader.recurrence.astype(float)
     trace: list = []
     reader.states(steps, trace)
-    slopes = np.ones((5, 3, 4))
+    slopes = np.ones((5, 4, 3))
     gradient = reader.gradients(steps, trace, slopes)[1]
     base = reader.recurrence.copy()
-    for at in [(0, 0), (1, 5), (3, 11)]:
+    for at in [(0, 0), (5, 1), (11, 3)]:
         ends = []
         for sign in (1, -1):
             reader.recurrence = base.copy()

@@ -22,63 +22,74 @@ SIDE_BY_SIDE = 2048
 MAX_LANGUAGES = 200
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _softsign(x: np.ndarray) -> np.ndarray:
+    """Runs from -1 to 1 like the hyperbolic tangent, at a quarter of its cost."""
+    return x / (1 + np.abs(x))
+
+
+def _gate(x: np.ndarray) -> np.ndarray:
+    return 0.5 * _softsign(x) + 0.5
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return 2 * np.minimum(gate, 1 - gate) ** 2
 
 
 @dataclass
 class Direction:
-    """Weights of one reading direction: a row per byte, and the recurrence; gates in the order update, reset, new."""
+    """Weights of one reading direction: a column per byte, and the recurrence; gates in the order update, reset, new.
+
+    Windows lie along the last axis of every array, so each gate is one long run of numbers.
+    """
 
-    table: np.ndarray  # (257, 3 * hidden)
-    recurrence: np.ndarray  # (hidden, 3 * hidden)
+    table: np.ndarray  # (3 * hidden, 257)
+    recurrence: np.ndarray  # (3 * hidden, hidden)
 
     @classmethod
     def random(cls, hidden: int, rng: np.random.Generator) -> "Direction":
-        table = rng.normal(0, 0.3, (257, 3 * hidden)).astype(np.float32)
-        recurrence = rng.normal(0, hidden**-0.5, (hidden, 3 * hidden)).astype(np.float32)
+        table = rng.normal(0, 0.3, (3 * hidden, 257)).astype(np.float32)
+        recurrence = rng.normal(0, hidden**-0.5, (3 * hidden, hidden)).astype(np.float32)
         return cls(table, recurrence).with_padding()
 
     def with_padding(self) -> "Direction":
         """Makes the update gate of padding keep the state as it is."""
-        hidden = len(self.recurrence)
-        self.table[PAD] = 0
-        self.table[PAD, :hidden] = 30
+        self.table[:, PAD] = 0
+        self.table[:self.recurrence.shape[1], PAD] = 1e9
         return self
 
     def states(self, steps: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each of ``steps``, an array (time, windows) of bytes; ``trace`` gathers what training needs."""
-        hidden = len(self.recurrence)
-        state = np.zeros((steps.shape[1], hidden), dtype=np.float32)
-        out = np.empty((*steps.shape, hidden), dtype=np.float32)
+        hidden = self.recurrence.shape[1]
+        state = np.zeros((hidden, steps.shape[1]), dtype=np.float32)
+        out = np.empty((len(steps), *state.shape), dtype=np.float32)
         for t, symbols in enumerate(steps):
-            given, recalled = self.table[symbols], state @ self.recurrence
-            gates = _sigmoid(given[:, :2 * hidden] + recalled[:, :2 * hidden])
-            update, reset = gates[:, :hidden], gates[:, hidden:]
-            new = np.tanh(given[:, 2 * hidden:] + reset * recalled[:, 2 * hidden:])
+            given, recalled = self.table.take(symbols, axis=1), self.recurrence @ state
+            gates = _gate(given[:2 * hidden] + recalled[:2 * hidden])
+            update, reset = gates[:hidden], gates[hidden:]
+            new = _softsign(given[2 * hidden:] + reset * recalled[2 * hidden:])
             if trace is not None:
-                trace.append((state, update, reset, new, recalled[:, 2 * hidden:]))
+                trace.append((state, update, reset, new, recalled[2 * hidden:]))
             state = out[t] = new + update * (state - new)
         return out
 
     def gradients(self, steps: np.ndarray, trace: list, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backpropagation through time of ``slopes``, the loss's gradient by each state."""
         recurrence = np.zeros_like(self.recurrence)
-        inputs = np.empty((*steps.shape, self.recurrence.shape[1]), dtype=np.float32)
+        inputs = np.empty((len(self.table), *steps.shape), dtype=np.float32)
         carried = np.zeros_like(slopes[0])
         for t in range(len(steps) - 1, -1, -1):
             before, update, reset, new, recalled = trace[t]
             slope = slopes[t] + carried
-            at_new = slope * (1 - update) * (1 - new * new)
-            at_update = slope * (before - new) * update * (1 - update)
-            at_reset = at_new * recalled * reset * (1 - reset)
-            inputs[t] = np.concatenate([at_update, at_reset, at_new], axis=1)
-            through = np.concatenate([at_update, at_reset, at_new * reset], axis=1)
-            recurrence += before.T @ through
-            carried = slope * update + through @ self.recurrence.T
-        seen = np.eye(257, dtype=np.float32)[steps.ravel()]
-        table = seen.T @ inputs.reshape(-1, inputs.shape[-1])
-        table[PAD] = 0
+            at_new = slope * (1 - update) * (1 - np.abs(new)) ** 2
+            at_update = slope * (before - new) * _gate_slope(update)
+            at_reset = at_new * recalled * _gate_slope(reset)
+            inputs[:, t] = np.concatenate([at_update, at_reset, at_new])
+            through = np.concatenate([at_update, at_reset, at_new * reset])
+            recurrence += through @ before.T
+            carried = slope * update + self.recurrence.T @ through
+        symbols = steps.ravel()
+        table = np.stack([np.bincount(symbols, row.ravel(), minlength=257) for row in inputs]).astype(np.float32)
+        table[:, PAD] = 0
         return table, recurrence
 
 
@@ -89,17 +100,17 @@ class ByteLanguageModel:
     languages: list[str]
     forward: Direction
     backward: Direction
-    output: np.ndarray  # (2 * hidden + 1, languages), the last row added to every position
+    output: np.ndarray  # (languages, 2 * hidden + 1), the last column added to every position
 
     def label_positions(self, steps: np.ndarray) -> np.ndarray:
-        """Language probabilities of every position of ``steps`` (time, windows)."""
+        """Language probabilities, as (time, languages, windows), of every position of ``steps`` (time, windows)."""
         return self._probabilities(self.forward.states(steps), self.backward.states(steps[::-1])[::-1])
 
     def _probabilities(self, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
-        hidden = ahead.shape[-1]
-        scores = ahead @ self.output[:hidden] + back @ self.output[hidden:-1] + self.output[-1]
-        scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        return scores / scores.sum(axis=-1, keepdims=True)
+        hidden = ahead.shape[1]
+        scores = self.output[:, :hidden] @ ahead + self.output[:, hidden:-1] @ back + self.output[:, -1:]
+        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return scores / scores.sum(axis=1, keepdims=True)
 
     def document_probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mean probabilities over all bytes of each text, where text i is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -114,8 +125,8 @@ class ByteLanguageModel:
             places = starts[part] + np.arange(WINDOW)[:, None]
             held = places < ends[part]
             steps = np.where(held, data[np.minimum(places, len(data) - 1)], PAD)
-            found = (self.label_positions(steps) * held[..., None]).sum(axis=0)
-            np.add.at(totals, owner[part], found)
+            found = (self.label_positions(steps) * held[:, None]).sum(axis=0)
+            np.add.at(totals, owner[part], found.T)
         return totals / np.maximum(lengths, 1)[:, None]
 
 
@@ -125,7 +136,7 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 12, steps: int =
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     model = ByteLanguageModel(languages, Direction.random(hidden, rng), Direction.random(hidden, rng),
-                              np.zeros((2 * hidden + 1, len(languages)), dtype=np.float32))
+                              np.zeros((len(languages), 2 * hidden + 1), dtype=np.float32))
     if len(languages) < 2:
         return model
     symbols = np.full((len(texts), WINDOW), PAD)
@@ -140,12 +151,12 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 12, steps: int =
         ahead = model.forward.states(read, ahead_trace)
         back = model.backward.states(read[::-1], back_trace)[::-1]
         slopes = model._probabilities(ahead, back)
-        slopes[:, np.arange(batch), targets[chosen]] -= 1
-        slopes *= (read != PAD)[..., None] / max(1, (read != PAD).sum())
-        both = np.concatenate([ahead, back, np.ones_like(ahead[..., :1])], axis=-1)
-        output = both.reshape(-1, both.shape[-1]).T @ slopes.reshape(-1, len(languages))
-        found = (*model.forward.gradients(read, ahead_trace, slopes @ model.output[:hidden].T),
-                 *model.backward.gradients(read[::-1], back_trace, (slopes @ model.output[hidden:-1].T)[::-1]), output)
+        slopes[:, targets[chosen], np.arange(batch)] -= 1
+        slopes *= ((read != PAD) / np.float32(max(1, (read != PAD).sum())))[:, None]
+        both = np.concatenate([ahead, back, np.ones_like(ahead[:, :1])], axis=1)
+        output = (slopes @ both.transpose(0, 2, 1)).sum(axis=0)
+        found = (*model.forward.gradients(read, ahead_trace, model.output[:, :hidden].T @ slopes),
+                 *model.backward.gradients(read[::-1], back_trace, (model.output[:, hidden:-1].T @ slopes)[::-1]), output)
         pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for weight, gradient, m, v in zip(weights, found, first, second):
             m += 0.1 * (gradient - m)
