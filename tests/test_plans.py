@@ -49,3 +49,16 @@ def test_dispatch_is_shuffled_once_before_the_price_join(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_backtest_shuffles_consolidated_prices_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(jobs.dispatch_backtest(spark, os.path.join(data_root(), "sf0.01")))
+        assert "Join" not in text
+        assert text.count("FileScan parquet") == 2  # day-ahead and real-time prices
+        assert text.count("Exchange hashpartitioning(") == 3  # one for each consolidation, one by point and day
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -7,7 +7,9 @@ in time order, tracking its stored energy, and completed charge/discharge pairs
 are valued as cycles. Each action depends on the state left by the previous
 one, so the day is a sequential fold: it runs as Spark's higher-order
 ``aggregate`` over the day's sorted interval array, one group per point-day
-(at most about 125 intervals), with a single shuffle on point and day.
+(at most about 125 intervals). The prices of both markets are shuffled once, by
+point and day; everything after that, the search for spikes included, stays in
+that partitioning.
 
 This is a heuristic, not a feasible schedule: stored energy is clamped to the
 battery's range but the full interval energy is booked, and day-ahead hours
@@ -16,7 +18,7 @@ overlap the real-time quarter-hours inside them.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.config import BatteryConfig
@@ -36,35 +38,34 @@ def trading_intervals(prices: DataFrame, power_mw: float = 1.0, spike_margin: fl
     (above ``spike_floor`` when the hour has no day-ahead price). A spike has full
     power; each day-ahead hour gives up ``MW / 4`` of available power per spike
     inside it, down to 0. The repeated autumn hour is its own hour (DST flag).
+    A point has one price per market and interval, so windows over the day and its
+    hours find all of this without joins.
 
     Columns: ``settlement_point, date, ts, dst_flag, market, price, available_mw,
     hours`` where ``hours`` is the interval length (1 DA, 0.25 RT).
     """
-    hour_key = ["settlement_point", "date", "hour_ending", "dst_flag"]
-    da = prices.filter(F.col("market") == "DA").select(*hour_key, "ts", "price")
-    rt = prices.filter(F.col("market") == "RT").select(*hour_key, "ts", "price")
-    both = (rt.select("settlement_point", "date").distinct()
-            .join(da.select("settlement_point", "date").distinct(), ["settlement_point", "date"], "inner"))
-    da = da.join(both, ["settlement_point", "date"], "left_semi")
-    rt = rt.join(both, ["settlement_point", "date"], "left_semi")
-    hour_price = da.select(*hour_key, F.col("price").alias("da_price"))
-    spikes = rt.join(hour_price, hour_key, "left").filter(
-        F.col("price") > F.coalesce(F.col("da_price") + F.lit(spike_margin), F.lit(spike_floor)))
-    n_spikes = spikes.groupBy(*hour_key).agg(F.count(F.lit(1)).alias("n_spikes"))
+    day = Window.partitionBy("settlement_point", "date")
+    hour = Window.partitionBy("settlement_point", "date", "hour_ending", "dst_flag")
+    is_da = F.col("market") == "DA"
+    rows = prices.withColumns({
+        "_first": F.min("market").over(day), "_last": F.max("market").over(day),
+    }).filter((F.col("_first") == "DA") & (F.col("_last") == "RT"))
+    rows = rows.withColumn("_da_price", F.max(F.when(is_da, F.col("price"))).over(hour))
+    rows = rows.withColumn("_spike", ~is_da & (
+        F.col("price") > F.coalesce(F.col("_da_price") + F.lit(spike_margin), F.lit(spike_floor))))
+    rows = rows.withColumn("_spikes", F.count_if("_spike").over(hour)).filter(is_da | F.col("_spike"))
     mw = F.lit(float(power_mw))
-    da_rows = da.join(n_spikes, hour_key, "left").select(
-        "settlement_point", "date", "ts", "dst_flag", F.lit("DA").alias("market"), "price",
-        F.greatest(_zero(), mw - mw / 4.0 * F.coalesce("n_spikes", F.lit(0))).alias("available_mw"),
-        F.lit(1.0).alias("hours"))
-    rt_rows = spikes.select("settlement_point", "date", "ts", "dst_flag", F.lit("RT").alias("market"), "price",
-                            mw.alias("available_mw"), F.lit(0.25).alias("hours"))
-    return da_rows.unionByName(rt_rows)
+    return rows.select(
+        "settlement_point", "date", "ts", "dst_flag", "market", "price",
+        F.when(is_da, F.greatest(_zero(), mw - mw / 4.0 * F.col("_spikes"))).otherwise(mw).alias("available_mw"),
+        F.when(is_da, F.lit(1.0)).otherwise(F.lit(0.25)).alias("hours"))
 
 
 def point_days(intervals: DataFrame) -> DataFrame:
     """Each point-day's trading intervals as one time-ordered array with its price bands.
 
-    One shuffle on (point, day); a group holds one day (at most about 125 rows).
+    A group holds one day (at most about 125 rows), and the rows of ``trading_intervals`` are
+    partitioned for it already.
     ``iv`` is sorted by time, day-ahead before real-time at equal times, then by
     DST flag. ``n, mean_price`` and the fixed-position ``p10 = v[floor(n/10)]`` and
     ``p90 = v[floor(9n/10)]`` of the ascending prices ``v`` come from the same
