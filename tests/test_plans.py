@@ -43,9 +43,11 @@ def test_dispatch_is_shuffled_once_before_the_price_join(spark):
         df = m.priced
         df.count()
         text = df._jdf.queryExecution().executedPlan().toString()
-        dispatch_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(settlement_point" in line]
-        assert "SortMergeJoin" in text
-        assert len(dispatch_exchanges) >= 1
+        final = text.split("== Initial Plan ==")[0]
+        exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning(settlement_point" in line]
+        assert "SortMergeJoin" in final
+        assert len([line for line in exchanges if "REPARTITION" in line]) == 1, exchanges
+        assert len(exchanges) == 3, exchanges  # dispatch, all prices and the fallback hub's prices
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
@@ -62,3 +64,11 @@ def test_backtest_shuffles_consolidated_prices_once(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_settlement_stores_no_prices(spark):
+    m = Market(spark, os.path.join(data_root(), "sf0.01"), materialize=True)
+    m.ledger
+    stored = {os.path.basename(os.path.dirname(f)) for t in (m.master, m.ledger, m.rt, m.da) for f in t.inputFiles()}
+    assert {"master", "ledger"} <= stored
+    assert not {"rt", "da"} & stored

@@ -400,21 +400,21 @@ def _tbx_daily(m: Market) -> DataFrame:
 
 def tbx_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per battery unit and day: day-ahead, real-time and blended arbitrage revenue."""
-    return _tbx_daily(Market(spark, root, materialize=True))
+    return _tbx_daily(Market(spark, root, materialize=True, store_prices=True))
 
 
 def arbitrage_capture(spark: SparkSession, root: str) -> DataFrame:
     """Settled energy revenue of each battery against its price-only benchmark, by month."""
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, materialize=True, store_prices=True)
     return arbitrage.arbitrage_capture(m.ledger, _tbx_daily(m), m.specs)
 
 
 def best_strategy(spark: SparkSession, root: str) -> DataFrame:
-    return arbitrage.best_strategy(_tbx_daily(Market(spark, root, materialize=True)))
+    return arbitrage.best_strategy(_tbx_daily(Market(spark, root, materialize=True, store_prices=True)))
 
 
 def tbx_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, materialize=True, store_prices=True)
     return arbitrage.tbx_summary(arbitrage.best_strategy(_tbx_daily(m)), m.prices)
 
 
@@ -522,7 +522,7 @@ def vintage_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_neutral_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, materialize=True, store_prices=True)
     return indices.location_neutral_index(m.breakdown, m.points, m.rt)
 
 
@@ -532,7 +532,7 @@ def risk_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def composite_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, materialize=True, store_prices=True)
     return indices.composite_index({
         "capacity_weighted": indices.capacity_weighted_index(m.breakdown),
         "duration_normalized": indices.duration_normalized_index(m.breakdown, m.specs),

@@ -4,14 +4,15 @@ A :class:`Market` reads the raw report tables of a folder and exposes the
 consolidated and derived tables the jobs build on (clean prices, the master
 list, the daily ledger, ...). Each property is built once per ``Market``.
 
-The hand-over tables that many jobs read several times (consolidated prices,
-the master list, the daily ledger) can be cut from their lineage by writing
+The hand-over tables that many jobs read several times (the master list, the daily
+ledger) can be cut from their lineage by writing
 them once as Parquet below the session's checkpoint folder: a job that combines five
 indices then computes the ledger once instead of five times, and a lost
 executor costs a re-read of the checkpoint, not a recomputation from the raw
 reports. Jobs that read one of them once keep the default ``materialize=False``
 (one lazy plan, no extra write); jobs that combine several derived tables pass
-``materialize=True``.
+``materialize=True``. Settlement reads the prices once, straight from their
+consolidation; jobs that use them for more than that pass ``store_prices=True``.
 """
 
 from functools import cached_property
@@ -25,15 +26,16 @@ from wattlake.sources.workspace import run_folder
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False, store_prices: bool = False):
         self.spark = spark
         self.root = root
         self.materialize = materialize
+        self.store_prices = store_prices
         self._folder = None
 
-    def _kept(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` as a Parquet table written once below the session's checkpoint folder, when materializing."""
-        if not self.materialize:
+    def _kept(self, df: DataFrame, name: str, wanted: bool) -> DataFrame:
+        """``df``, if ``wanted`` as a Parquet table written once below the session's checkpoint folder."""
+        if not wanted:
             return df
         if self._folder is None:
             self._folder = run_folder(self.spark, "market")
@@ -47,11 +49,11 @@ class Market:
     # ---- consolidated tables
     @cached_property
     def rt(self) -> DataFrame:
-        return self._kept(consolidate.rt_prices(self.raw("rt_prices")), "rt")
+        return self._kept(consolidate.rt_prices(self.raw("rt_prices")), "rt", self.store_prices)
 
     @cached_property
     def da(self) -> DataFrame:
-        return self._kept(consolidate.dam_prices(self.raw("dam_prices")), "da")
+        return self._kept(consolidate.dam_prices(self.raw("dam_prices")), "da", self.store_prices)
 
     @cached_property
     def as_clean(self) -> DataFrame:
@@ -77,7 +79,7 @@ class Market:
     # ---- registry
     @cached_property
     def master(self) -> DataFrame:
-        return self._kept(registry.master_list(self.dam), "master")
+        return self._kept(registry.master_list(self.dam), "master", self.materialize)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -120,7 +122,7 @@ class Market:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev), "ledger")
+        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev), "ledger", self.materialize)
 
     # ---- rollups
     @cached_property
