@@ -204,3 +204,18 @@ def test_page_text(spark):
     assert all(f"Story {i}" in found[i] for i in range(3))
     assert page_extraction.without_frame(["Site", "Story 1", "End"], ["Site", "Story 2", "End"]) == ["Story 1"]
     assert "TOKENIZER_DIR" in os.environ
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{}</body>", "<div class='layout sidebar-right'>{}</div>", "<form id='page'><nav>Menu</nav>{}</form>",
+    "<div class='widget'><nav>Menu</nav>{}</div><p>End</p>", "<main><h1>Top</h1><div class='notice'>{}</div></main>",
+    "<html><head><meta charset='utf-8'><body>{}", "{}<aside><article>A longer text about something else</article></aside>"])
+def test_no_article_is_taken_for_frame(page):
+    article = "<article><h2 id='search'>Search</h2><section id='related-work'>Earlier work</section><div class='share'>Send</div></article>"
+    blocks, named = page_extraction.text_blocks(page.format(article))
+    assert named and [b for b in blocks if b != "Top"] == ["Search", "Earlier work"]
+
+
+def test_form_around_a_page_without_article():
+    page = "<form><div class='menu'>Home</div><p>What the page is about</p></form><p>End</p>"
+    assert page_extraction.text_blocks(page) == (["What the page is about", "End"], False)
