@@ -219,3 +219,27 @@ def test_no_article_is_taken_for_frame(page):
 def test_form_around_a_page_without_article():
     page = "<form><div class='menu'>Home</div><p>What the page is about</p></form><p>End</p>"
     assert page_extraction.text_blocks(page) == (["What the page is about", "End"], False)
+
+
+WORDS = "amber birch cedar dune ember fjord grove heath inlet jetty knoll ledge".split()
+
+
+def _site(stories):
+    """Pages without article markup: 15 lines of frame around three of a story (made up)."""
+    frame = [f"<div>Menu {w}</div>" for w in WORDS] + ["<div>Terms</div>", "<div>Contact</div>", "<div>Imprint</div>"]
+    return ["".join([*frame[:12], *(f"<div>The {part} of {story}</div>" for part in ("rise", "life", "end")), *frame[12:]]) for story in stories]
+
+
+def test_long_frames_and_copies(spark):
+    pages = [(i, f"http://h.org/{i // 3}?copy={i % 3}", page) for i, page in enumerate(p for p in _site(WORDS[:4]) for _ in range(3))]
+    pages += [(50 + i, f"http://alone.org/a?{i}", _site(["moss"])[0]) for i in range(2)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in page_extraction.extract_text(table).collect()}
+    assert all(found[i] == [f"The {part} of {WORDS[i // 3]}" for part in ("rise", "life", "end")] for i in range(12))
+    assert len(found[50]) == len(found[51]) == 18
+
+
+def test_copies_with_a_changed_line_keep_their_article():
+    frame, story = ["Menu", "Terms", "Contact"], ["A long story about the sea", "and all who sailed on it"]
+    page, copy, other = [*frame, *story, "Seen by 10"], [*frame, *story, "Seen by many"], [*frame, "Something else entirely"]
+    assert page_extraction.without_frame(page, copy, other) == [*story, "Seen by 10"]
