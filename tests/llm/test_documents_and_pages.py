@@ -243,3 +243,20 @@ def test_copies_with_a_changed_line_keep_their_article():
     frame, story = ["Menu", "Terms", "Contact"], ["A long story about the sea", "and all who sailed on it"]
     page, copy, other = [*frame, *story, "Seen by 10"], [*frame, *story, "Seen by many"], [*frame, "Something else entirely"]
     assert page_extraction.without_frame(page, copy, other) == [*story, "Seen by 10"]
+
+
+def test_neighbours_reach_over_task_borders(spark):
+    """Each page is alone in its task or among copies of itself."""
+    stories = [story for story in WORDS[:4] for _ in range(4)]
+    pages = [(i, f"http://h.org/{i:02}", page) for i, page in enumerate(_site(stories))]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {r.page_id: r.text.split("\n\n") for r in page_extraction.extract_text(table).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {i: [f"The {part} of {story}" for part in ("rise", "life", "end")] for i, story in enumerate(stories)}
