@@ -260,3 +260,13 @@ def test_neighbours_reach_over_task_borders(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert found == {i: [f"The {part} of {story}" for part in ("rise", "life", "end")] for i, story in enumerate(stories)}
+
+
+def test_languages_without_examples_and_in_large_numbers(spark):
+    docs = spark.createDataFrame([(i, f"some text {i}", f"l{i % 210}") for i in range(420)], "doc_id long, text string, lang string")
+    nothing = byte_language_id.fit_language_model(docs.where("false"), "text", "lang", "doc_id")
+    found = byte_language_id.identify_languages(docs.limit(3), "text", nothing).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 3
+    many = byte_language_id.fit_language_model(docs, "text", "lang", "doc_id")
+    assert len(many.languages) == 210
+    assert byte_language_id.identify_languages(docs, "text", many).where("score > 0").count() == 420

@@ -14,12 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.llm.columns import private_name, stored
+
 WINDOW = 64  # bytes read in one run of the network
 PAD = 256  # stands for positions after a text's end
 UNKNOWN = "und"
-# Windows read side by side; a larger number only takes more memory.
+# Windows read side by side; a larger number only takes more memory. Many languages take fewer windows at a time.
 SIDE_BY_SIDE = 2048
-MAX_LANGUAGES = 200
+SCORES_AT_ONCE = 400_000
+# Texts to learn from, over all languages.
+MAX_TEXTS = 300_000
 
 
 def _softsign(x: np.ndarray) -> np.ndarray:
@@ -120,8 +124,9 @@ class ByteLanguageModel:
         number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts, ends = offsets[:-1][owner] + number * WINDOW, offsets[1:][owner]
         totals = np.zeros((len(lengths), len(self.languages)))
-        for at in range(0, len(owner), SIDE_BY_SIDE):
-            part = slice(at, at + SIDE_BY_SIDE)
+        width = max(1, min(SIDE_BY_SIDE, SCORES_AT_ONCE // len(self.languages)))
+        for at in range(0, len(owner), width):
+            part = slice(at, at + width)
             places = starts[part] + np.arange(WINDOW)[:, None]
             held = places < ends[part]
             steps = np.where(held, data[np.minimum(places, len(data) - 1)], PAD)
@@ -142,6 +147,7 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 12, steps: int =
     symbols = np.full((len(texts), WINDOW), PAD)
     for row, text in zip(symbols, texts):
         row[:len(text[:WINDOW])] = np.frombuffer(text[:WINDOW], dtype=np.uint8)
+    batch = max(1, min(batch, SCORES_AT_ONCE // len(languages)))
     targets = np.searchsorted(languages, labels)
     weights = [model.forward.table, model.forward.recurrence, model.backward.table, model.backward.recurrence, model.output]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
@@ -171,23 +177,23 @@ def fit_language_model(labelled: DataFrame, text: str, lang: str, row_id: str, t
                        windows_per_text: int = 3) -> ByteLanguageModel:
     """Trains on windows of about ``texts_per_language`` texts of each language, chosen by hash of ``row_id``.
 
-    Rows with a null or blank text or a null language teach nothing. The sample is all that reaches the driver. More than
-    ``MAX_LANGUAGES`` languages raise an error.
+    Rows with a null or blank text or a null language teach nothing; if there are no others, the model knows no language.
+    The sample is all that reaches the driver: about ``MAX_TEXTS`` texts at most, so many languages get fewer texts each.
     """
     known = labelled.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0))
-    counts = dict(known.groupBy(lang).count().limit(MAX_LANGUAGES + 1).collect())
-    if not 0 < len(counts) <= MAX_LANGUAGES:
-        raise ValueError(f"{len(counts)} languages to learn from; 1 to {MAX_LANGUAGES} are possible")
+    held = private_name("held")
+    counts = stored(labelled.sparkSession, known.groupBy(lang).agg(F.count("*").alias(held)), "language_counts")
+    languages = counts.count()
+    if not languages:
+        return train([], [])
     draw = F.pmod(F.xxhash64(row_id), F.lit(1 << 20))
-    wanted = F.lit(False)
-    for language, count in counts.items():
-        wanted = wanted | ((F.col(lang) == language) & (draw < int((1 << 20) * min(1.0, texts_per_language / count))))
+    wanted = draw < F.floor((1 << 20) * F.least(F.lit(1.0), min(texts_per_language, MAX_TEXTS / languages) / F.col(held)))
 
     def window(number: int) -> Column:
         last = F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1
         return F.substring(F.col(text), F.pmod(F.xxhash64(F.lit(number), F.col(row_id)), last).cast("int") + 1, F.lit(WINDOW))
 
-    sample = known.where(wanted).select(lang, F.explode(F.array(*map(window, range(windows_per_text)))).alias("part"))
+    sample = known.join(F.broadcast(counts), lang).where(wanted).select(lang, F.explode(F.array(*map(window, range(windows_per_text)))).alias("part"))
     rows = sorted((part.encode(), language) for language, part in sample.collect())
     return train([part for part, _ in rows], [language for _, language in rows])
 
@@ -195,11 +201,13 @@ def fit_language_model(labelled: DataFrame, text: str, lang: str, row_id: str, t
 def identify_languages(docs: DataFrame, text: str, model: ByteLanguageModel) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, its mean probability over all bytes of the text.
 
-    A null text or one without a letter is ``und`` with score 0. Column ``text`` is left out; others
+    A null text or one without a letter is ``und`` with score 0, and so is every text if the model knows no language. Column ``text`` is left out; others
     stay, and input columns named like an output are replaced.
     """
     source = docs.drop("lang_pred", "score")
     kept = [c for c in source.columns if c != text]
+    if not model.languages:
+        return source.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     weights = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches):
