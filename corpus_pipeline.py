@@ -29,7 +29,8 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that break a quality rule."""
     row = private_name("row")
-    return quality_rules.judge_quality(docs.select(F.struct("*").alias(row), "text")).where("kept").select(f"{row}.*")
+    judged = quality_rules.judge_quality(docs.select(F.struct("*").alias(row), "text", "lang"), lang="lang")
+    return judged.where("kept").select(f"{row}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,3 +88,14 @@ def test_mixture_meets_its_targets(spark):
     assert sorted(mixed.collect(), key=str) == sorted(mix_sources(
         docs.repartition(7), "doc_id", "source", "size", (3, 1, 2), 1.5, 2).collect(), key=str)
     assert mix_sources(docs.where("false"), "doc_id", "source", "size", (1,)).count() == 0
+
+
+def test_other_languages_and_long_texts_are_kept(spark):
+    polish = "Stary most nad rzeką prowadził do małego miasta gdzie mieszkali rybacy oraz kupcy".split()
+    rng = random.Random(4)
+    text = " ".join(rng.choice(polish) + rng.choice(["", "m", "ch"]) for _ in range(70))
+    long = " ".join(rng.choice(["the", "of", *(f"word{i}" for i in range(1500)), *["the"] * 60]) for _ in range(60_000))
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, "en"), (3, text, None), (4, long, "en-GB")],
+                                 "doc_id long, text string, lang string")
+    kept = dict(judge_quality(docs, lang="lang").select("doc_id", "kept").collect())
+    assert kept == {1: True, 2: False, 3: False, 4: True}

@@ -38,8 +38,8 @@ def _fold(doc_id: Column, folds: int) -> Column:
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's base statistics and the verdict of the quality rules."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return quality_rules.judge_quality(docs).select(
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge_quality(docs, lang="lang").select(
         "doc_id", *quality_rules.BASE_STATISTICS, "base_failed", "kept")
 
 

@@ -23,6 +23,7 @@ STOP_WORDS = tuple(sorted(set("""
     de la le les des et en un une du que qui dans pour par sur est pas au
     el los las del se con por su para al es una no
 """.split())))
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 def words_of(text: Column) -> Column:
