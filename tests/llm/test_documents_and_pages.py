@@ -270,3 +270,10 @@ def test_languages_without_examples_and_in_large_numbers(spark):
     many = byte_language_id.fit_language_model(docs, "text", "lang", "doc_id")
     assert len(many.languages) == 210
     assert byte_language_id.identify_languages(docs, "text", many).where("score > 0").count() == 420
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    rows = [(1, one), (5, one), (5, other), (7, other + " end"), (8, "something else"), (9, other)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 8), (9, 1)]

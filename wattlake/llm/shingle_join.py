@@ -223,6 +223,28 @@ def _crossing_pairs(members: DataFrame, components: DataFrame, light: int) -> Da
     return _pairs(met, one["doc"], other["doc"])
 
 
+def _shared_ids(described: DataFrame) -> DataFrame:
+    """Ids whose rows have different shingle sets."""
+    return described.where("digest is not null and doc is not null").groupBy("doc").agg(
+        F.min("digest").alias("one"), F.max("digest").alias("other")).where("one <> other").select("doc")
+
+
+def _texts_apart(docs: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``shared`` ids, with a number of its own for each text as ``doc``, and the table of ``node`` and its id."""
+    node = F.xxhash64("doc", "text")
+    rows = _only(docs, shared, "left_semi").select(node.alias("node"), "doc", "text").dropDuplicates(["node"])
+    rows = stored(docs.sparkSession, rows, "shared_id_texts")
+    return rows.select(F.col("node").alias("doc"), "text"), rows.select("node", "doc")
+
+
+def _by_id(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``links`` with the ids of ``nodes`` in place of their numbers."""
+    for side in ("left", "right"):
+        names = nodes.select(F.col("node").alias(side), F.col("doc").alias("id"))
+        links = links.join(names, side, "left").withColumn(side, F.coalesce("id", side)).drop("id")
+    return links.where("left <> right")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -238,7 +260,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = stored(spark, described.where("digest is not null and doc is not null").groupBy("digest").agg(
         F.min("doc").alias("first"), F.count("*").alias("copies")), "set_classes")
     copies = described.join(classes.where("copies > 1"), "digest").where("doc <> first").select("doc").distinct()
+    shared = stored(spark, _shared_ids(described), "shared_ids")
+    repeated = not shared.isEmpty()
+    if repeated:
+        copies = copies.unionByName(shared).distinct()
     distinct = _only(docs.where("doc is not null"), stored(spark, copies, "copy_ids"), "left_anti")
+    if repeated:
+        apart, nodes = _texts_apart(docs, shared)
+        distinct = distinct.unionByName(apart)
 
     light = light_below(described)
     keys = list_keys(distinct, cells, light)
@@ -251,7 +280,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     components = stored(spark, connected_components(links), "central_components")
     crossing = stored(spark, _crossing_pairs(members, components, light), "crossing_pairs")
     more = stored(spark, verified_links(distinct, crossing), "crossing_links")
-    components = connected_components(links.unionByName(more))
+    links = links.unionByName(more)
+    if repeated:  # the texts of an id belong together, and so do all that link with one of them
+        same = _only(described, shared, "left_semi").join(classes, "digest").where("doc <> first").select(
+            F.least("doc", "first").alias("left"), F.greatest("doc", "first").alias("right"))
+        links = stored(spark, _by_id(links, nodes).unionByName(same).distinct(), "links_by_id")
+    components = connected_components(links)
 
     placed = classes.join(components, classes["first"] == components["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
