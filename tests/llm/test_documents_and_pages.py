@@ -277,3 +277,9 @@ def test_texts_that_share_an_id_keep_their_links(spark):
     rows = [(1, one), (5, one), (5, other), (7, other + " end"), (8, "something else"), (9, other)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 8), (9, 1)]
+
+
+def test_local_search_tries_every_bin_and_pair():
+    lengths = np.random.default_rng(11).integers(400, 900, 300)
+    better = empty_bins(lengths, best_fit(lengths, 2048), 2048)
+    assert np.bincount(better, weights=lengths).max() <= 2048 and better.max() + 1 <= 101

@@ -17,9 +17,6 @@ from wattlake.llm.columns import private_name
 
 # Pieces packed together in one task.
 GROUP_PIECES = 20_000
-# Emptiest sequences in a row that the local search may fail to empty before it stops.
-PATIENCE = 8
-
 
 # Characters that the two tokenizer libraries class alike, whatever Unicode version they were built for.
 _COMMON = re.compile("[^\\x00-\u024f\u2010-\u2027\u2030-\u205e]")
@@ -119,8 +116,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int = PATIENCE) -> np.ndarray:
-    """Improves a packing by local search until its emptiest bins cannot be emptied.
+def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Improves a packing by local search until no fewer bins are possible or each with room has been tried.
 
     The emptiest bin gives length away: an item moves to another bin, or is exchanged for
     a shorter one, or for two that are shorter together, or two items for one. Every
@@ -129,15 +126,14 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
     """
     bins = bins.copy()
     room = capacity - np.bincount(bins, weights=lengths).astype(np.int64)
-    failures, tried = 0, np.zeros(len(room), dtype=bool)
-    while failures < patience and room[room < capacity].sum() >= capacity:
-        source = int(np.argmax(np.where(tried | (room == capacity), -1, room)))
-        if tried[source] or room[source] == capacity:
+    tried = np.zeros(len(room), dtype=bool)
+    while room[room < capacity].sum() >= capacity:
+        source = int(np.argmax(np.where(tried | (room == capacity), 0, room)))
+        if tried[source] or room[source] in (0, capacity):
             break
         while room[source] < capacity and _give_length(lengths, bins, room, source):
             pass
         tried[source] = True
-        failures = 0 if room[source] == capacity else failures + 1
     return np.unique(bins, return_inverse=True)[1]
 
 
@@ -168,15 +164,20 @@ def _give_length(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, source
         if len(fits):
             best = others[fits[np.argmax(gain[fits])]]
             return exchange(given, [int(best)], int(bins[best]))
-    # One for two: neighbours in the order of bins and lengths stand for the pairs of a bin.
+    # One for two: with the items in order of their bins, those of a pair are 1, 2, ... places apart.
     order = others[np.lexsort((lengths[others], bins[others]))]
-    together = np.flatnonzero(bins[order[:-1]] == bins[order[1:]])
-    for given in offers:
-        gain = lengths[given[0]] - lengths[order[together]] - lengths[order[together + 1]]
-        fits = np.flatnonzero((gain > 0) & (gain <= room[bins[order[together]]]))
-        if len(fits):
-            at = together[fits[np.argmax(gain[fits])]]
-            return exchange(given, [int(order[at]), int(order[at + 1])], int(bins[order[at]]))
+    for apart in range(1, len(order)):
+        together = np.flatnonzero(bins[order[:-apart]] == bins[order[apart:]])
+        if not len(together):
+            break
+        one, other = order[together], order[together + apart]
+        both, free = lengths[one] + lengths[other], room[bins[one]]
+        for given in offers:
+            gain = lengths[given[0]] - both
+            fits = np.flatnonzero((gain > 0) & (gain <= free))
+            if len(fits):
+                at = fits[np.argmax(gain[fits])]
+                return exchange(given, [int(one[at]), int(other[at])], int(bins[one[at]]))
     return False
 
 
