@@ -41,19 +41,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that each source comes near its target; texts stay whole.
 
-    The document at which a source's budget ends is taken if at least half of it fits.
+    The document at which a source's budget ends is taken if at least half of it fits. ``copy`` numbers
+    the repetitions of a document from 0.
     """
     size, copies = private_name("size"), private_name("copies")
     sized = docs.withColumn(size, F.size(words_of(F.col("text"))).cast("long"))
     mixed = source_mixture.mix_sources(sized, "doc_id", "source", size, **MIXTURE)
     times = F.when(F.col(size) > 0, F.round(F.col("taken") / F.col(size))).otherwise(0).cast("int")
-    return mixed.withColumn(copies, F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    kept = [c for c in docs.columns if c != "copy"]
+    return mixed.select(*kept, F.posexplode(F.array_repeat(F.lit(1), times)).alias("copy", copies)).drop(copies)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into sequences of 2048 tokens: one row per piece, with its place."""
-    pieces = sequence_packing.token_pieces(docs.select("doc_id", "text"), "text", tokenizer_json())
-    return sequence_packing.pack_pieces(stored(spark, pieces.drop("ids"), "document_pieces"))
+    """Packs the documents into sequences of 2048 tokens: one row per piece, with its token ids and place."""
+    pieces = sequence_packing.token_pieces(docs.select("doc_id", "copy", "text"), "text", tokenizer_json())
+    return sequence_packing.pack_pieces(stored(spark, pieces, "document_pieces"))
 
 
 STAGES = [

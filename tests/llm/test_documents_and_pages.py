@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wattlake.llm import byte_language_id, page_extraction, url_rules, vector_search, warc_archive
 from wattlake.llm.queries import URL_RULES, tokenizer_json
 from wattlake.llm.sequence_packing import TextEncoder, best_fit, empty_bins, pack_pieces, token_pieces
@@ -279,6 +280,15 @@ def test_texts_that_share_an_id_keep_their_links(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 8), (9, 1)]
 
 
+def test_packed_corpus_holds_tokens_of_every_copy(spark, tokenizer):
+    docs = spark.createDataFrame([(i, "web", f"Text number {i}. " * 20) for i in range(4)], "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    rows = corpus_pipeline.pack(spark, mixed, "").collect()
+    assert len({(r.doc_id, r.copy) for r in rows}) == len(rows) > 4
+    encoder = TextEncoder(tokenizer)
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == [*encoder.ids(f"Text number {r.doc_id}. " * 20), 0] for r in rows)
+
+
 def test_local_search_tries_every_bin_and_pair():
     lengths = np.random.default_rng(11).integers(400, 900, 300)
     better = empty_bins(lengths, best_fit(lengths, 2048), 2048)
