@@ -9,11 +9,13 @@ from wattlake.llm import (
     byte_language_id,
     page_extraction,
     quality_rules,
+    repeated_passages,
     rule_ensemble,
     sequence_packing,
     shingle_join,
     source_mixture,
     url_rules,
+    vector_file,
     vector_search,
     warc_archive,
 )
@@ -120,3 +122,25 @@ def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return shingle_join.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every 64-dimensional vector's cluster after ten rounds of k-means, with the clusters' inertia."""
+    vectors = read_table(spark, sf_dir, "embeddings").select(
+        "vec_id", vector_search.whole_numbers(F.col("embedding"), 1024).alias("vector"))
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = vector_file.cluster_vectors(vectors, "vec_id", "vector", dims=64, clusters=8, rounds=10, first=draw)
+    inertia = {r[0]: r[1] for r in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    described = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), ",".join(map(str, c))) for i, c in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, components string")
+    return found.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def strip_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document also occurs elsewhere, and the digest of what remains."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
