@@ -7,18 +7,21 @@ equal anchors at equal places, and neighbouring windows mostly share theirs. Anc
 occurs once in the corpus are dropped at once.
 
 Every task sorts the suffixes at its anchors and sends them in ranges, front-coded: of each only what
-differs from the one before. A range's runs are merged by a loser tree that keeps the common prefix of each
+differs from the one before. What a task holds several times it reports itself and sends once, so
+no passage, however common, fills a range. A range's runs are merged by a loser tree that keeps the common prefix of each
 suffix with the last one put out. It compares from there on, or not at all where the prefixes differ in length. The prefixes
 that the merge leaves behind tell which suffixes agree far enough to the right; sorting the texts before the anchors the same way
 tells which agree far enough to the left. Windows that agree on both sides are equal.
 """
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.llm.columns import stored
 
@@ -28,11 +31,21 @@ SLICE_BYTES, RUN_BYTES = 1 << 20, 16 << 20
 # Suffixes of one range, and those that are compared to the left at once (more only if they all share a gram).
 RANGE_SUFFIXES, BATCH_SUFFIXES = 50_000, 10_000
 KEY_BYTES = 16
+# Copies of a text within a task are dealt over this many more groups when texts meet their spans.
+TURNS = 31
+# One gram in so many tells its first bytes, from which the ranges are cut.
+HEAD_SHARE = 16
 PLACE = np.uint64(2**32 - 1)
 BASE = 0xD6E8FEB86659FD93
-ANCHOR_SCHEMA = "key binary, gram long, head long, at long, first long, last long"
-RUN_SCHEMA = ("target int, keys binary, places binary, shared binary, sizes binary, tails binary, "
-              "left_shared binary, left_sizes binary, left_tails binary")
+ANCHOR_SCHEMA = "key binary, gram long, head long, at long, before short, span short, held int"
+PACKED_SCHEMA = "key binary, turn int, packed binary, size long"
+RUN_COLUMNS = ("keys", "places", "shared", "sizes", "tails", "left_shared", "left_sizes", "left_tails", "known_keys", "known_spans")
+RUN_SCHEMA = ", ".join(["target int", *(f"{name} binary" for name in RUN_COLUMNS)])
+SPAN_COLUMNS = ["key", "begin", "end"]
+
+
+def _key(text: bytes | pa.Buffer) -> bytes:
+    return blake2b(text, digest_size=KEY_BYTES).digest()
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -61,16 +74,21 @@ def _anchors(data: np.ndarray, length: int, powers: tuple[np.ndarray, np.ndarray
 
 
 def list_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of ``texts`` (``key``, ``text``): hash of the gram, its first eight bytes as a number, place, and the
-    first and last start of the windows that have this anchor."""
+    """The anchors of ``texts`` (one column, binary).
+
+    Each comes with its text's ``key``, the hash of its ``gram``, its place (``at``), how far before it the first window with this anchor
+    starts, and how many more windows have it (``span``). ``held`` counts the gram where a task first meets it in a slice of text and is 0 for
+    the others; some have the first eight bytes as a number, ``head``.
+    """
     def run(batches):
         size = SLICE_BYTES + length - 1
         powers = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary())
+            texts = batch.column(0).cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
             whole = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
             long = np.diff(offsets) >= length
+            keys = pa.array([_key(t.as_buffer()) for t in texts], pa.binary())
             for begin in range(int(offsets[0]), int(offsets[-1]) - length + 1, SLICE_BYTES):
                 data = whole[begin:min(begin + size, offsets[-1])]
                 edges = np.zeros(len(data) - length + 2, dtype=np.int32)
@@ -84,17 +102,50 @@ def list_anchors(texts: DataFrame, length: int) -> DataFrame:
                 change = np.flatnonzero(np.diff(places)) + 1
                 at, first, last = places[np.r_[0, change]], starts[np.r_[0, change]], starts[np.r_[change - 1, -1]]
                 owner = np.searchsorted(offsets, at + begin, side="right") - 1
-                moved = begin - offsets[owner]
+                grams = hashes[at]
+                _, met, counts = np.unique(grams, return_index=True, return_counts=True)
+                held = np.zeros(len(at), dtype=np.int32)
+                held[met] = counts
                 heads = data[at[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(owner)), pa.array(hashes[at].view(np.int64)),
-                     pa.array((heads ^ np.uint64(1 << 63)).view(np.int64)),
-                     pa.array(at + moved), pa.array(first + moved), pa.array(last + moved)],
-                    names=["key", "gram", "head", "at", "first", "last"])
+                    [keys.take(pa.array(owner)), pa.array(grams.view(np.int64)),
+                     pa.array((heads ^ np.uint64(1 << 63)).view(np.int64), mask=grams % np.uint64(HEAD_SHARE) != 0),
+                     pa.array(at + begin - offsets[owner]), pa.array((at - first).astype(np.int16)),
+                     pa.array((last - first).astype(np.int16)), pa.array(held)],
+                    names=[c.split()[0] for c in ANCHOR_SCHEMA.split(", ")])
 
     return texts.mapInArrow(run, ANCHOR_SCHEMA)
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed texts: ``key``, ``turn``, ``packed`` and ``size`` in place of ``text``.
+
+    ``turn`` is 0 for the first text of its kind in a task and goes round from 1 to ``TURNS`` for further copies.
+    """
+    kept = [c for c in docs.columns if c != "text"]
+
+    def run(batches):
+        seen = {}
+        for batch in batches:
+            texts = [t.as_buffer() for t in batch.column("text")]
+            keys = [_key(t) for t in texts]
+            turns = []
+            for key in keys:
+                turns.append(1 + seen[key] % TURNS if key in seen else 0)
+                seen[key] = seen.get(key, -1) + 1
+            packed = [pa.compress(t, codec="zstd", asbytes=True) if t.size else b"" for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(keys, pa.binary()), pa.array(turns, pa.int32()),
+                 pa.array(packed, pa.binary()), pa.array([t.size for t in texts], pa.int64())],
+                names=[*kept, "key", "turn", "packed", "size"])
+
+    return docs.select(*kept, "text").mapInArrow(run, StructType([*docs.select(*kept).schema, *StructType.fromDDL(PACKED_SCHEMA)]))
+
+
+def unpack_text(packed: pa.Scalar, size: pa.Scalar) -> bytes:
+    return pa.decompress(packed.as_buffer(), size.as_py(), codec="zstd", asbytes=True) if size.as_py() else b""
+
+
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     """How many bytes two strings share at the start, of which ``known`` are known."""
     end = min(len(one), len(other))
@@ -191,32 +242,50 @@ def equal_windows(rights: list[int], lefts: list[bytes], shared: list[int], leng
         yield int(kept[i]), int(begin), int(end) - 1
 
 
+def _span_batch(keys, begins, ends) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())],
+                                      names=SPAN_COLUMNS)
+
+
 def sorted_runs(texts: DataFrame, splits: list[int], length: int) -> DataFrame:
-    """Front-coded runs of the suffixes at the anchors of ``texts`` (``key``, ``text``, ``anchors``), cut at ``splits``."""
+    """Front-coded runs of the suffixes at the anchors of packed ``texts``, cut at ``splits``.
+
+    Of suffixes with equal surroundings a run holds one; all their places are known to repeat and go along as spans.
+    """
     def coded(suffixes):
         suffixes.sort()
-        heads = np.array([int.from_bytes(s[0][:8]) - 2**63 for s in suffixes], dtype=np.int64)
+        distinct, known = [], []
+        alike = [False, *(one[:2] == other[:2] for one, other in zip(suffixes, suffixes[1:])), False]
+        for suffix, as_before, as_after in zip(suffixes, alike, alike[1:]):
+            if not as_before:
+                distinct.append(suffix)
+                known.append([])
+            if as_before or as_after:
+                right, left, key, at = suffix
+                known[-1].append((key, at - len(left), at + len(right)))
+        heads = np.array([int.from_bytes(s[0][:8]) - 2**63 for s in distinct], dtype=np.int64)
         targets = np.searchsorted(np.array(splits, dtype=np.int64), heads, side="right")
-        cuts = [0, *(np.flatnonzero(np.diff(targets)) + 1).tolist(), len(suffixes)]
+        cuts = [0, *(np.flatnonzero(np.diff(targets)) + 1).tolist(), len(distinct)]
         for begin, end in zip(cuts, cuts[1:]):
-            rights, lefts, keys, places = zip(*suffixes[begin:end])
-            yield pa.RecordBatch.from_pydict({name: pa.array([value], kind) for name, kind, value in zip(
-                [c.split()[0] for c in RUN_SCHEMA.split(", ")], [pa.int32()] + [pa.binary()] * 8,
-                [int(targets[begin]), b"".join(keys), np.array(places, dtype="<i8").tobytes(),
-                 *front_code(list(rights)), *front_code(list(lefts))])})
+            rights, lefts, keys, places = zip(*distinct[begin:end])
+            spans = [span for found in known[begin:end] for span in found]
+            values = [b"".join(keys), np.array(places, dtype="<i8").tobytes(), *front_code(list(rights)), *front_code(list(lefts)),
+                      b"".join(s[0] for s in spans), np.array([s[1:] for s in spans], dtype="<i8").tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(targets[begin])], pa.int32()), *(pa.array([v], pa.binary()) for v in values)],
+                                             names=["target", *RUN_COLUMNS])
 
     def run(batches):
         suffixes, size = [], 0
         for batch in batches:
-            for key, text, anchors in zip(batch.column("key"), batch.column("text"), batch.column("anchors")):
-                key, text = key.as_py(), text.as_buffer().to_pybytes()
+            for key, packed, length_, anchors in zip(*(batch.column(c) for c in ("key", "packed", "size", "anchors"))):
+                key, text = key.as_py(), unpack_text(packed, length_)
                 for anchor in anchors.as_py():
-                    at = anchor["at"]
-                    suffixes.append((text[at:anchor["last"] + length], text[anchor["first"]:at][::-1], key, at))
-                    size += length + at - anchor["first"]
-                if size > RUN_BYTES:
-                    yield from coded(suffixes)
-                    suffixes, size = [], 0
+                    at, first = anchor["at"], anchor["at"] - anchor["before"]
+                    suffixes.append((text[at:first + anchor["span"] + length], text[first:at][::-1], key, at))
+                    size += length + anchor["before"]
+                    if size > RUN_BYTES:
+                        yield from coded(suffixes)
+                        suffixes, size = [], 0
         if suffixes:
             yield from coded(suffixes)
 
@@ -236,13 +305,16 @@ def repeated_spans(runs: DataFrame, length: int) -> DataFrame:
         rights, lefts, shared = [h[0] for h in held], [h[1][0] for h in held], [h[2] for h in held]
         found = [(held[i][1][1], held[i][1][2] - far, held[i][1][2] - near + length)
                  for i, near, far in equal_windows(rights, lefts, shared, length)]
-        keys, begins, ends = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.binary()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())], names=["key", "begin", "end"])
+        return _span_batch(*(zip(*found) if found else ((), (), ())))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for shared, right, item in merge_runs([suffixes(row) for batch in batches for row in batch.to_pylist()]):
+        runs, held = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, known = row.pop("known_keys"), np.frombuffer(row.pop("known_spans"), "<i8").reshape(-1, 2)
+                yield _span_batch([keys[i:i + KEY_BYTES] for i in range(0, len(keys), KEY_BYTES)], known[:, 0], known[:, 1])
+                runs.append(suffixes(row))
+        for shared, right, item in merge_runs(runs):
             if shared < length // 4 and len(held) >= BATCH_SUFFIXES:
                 yield spans(held)
                 held = []
@@ -252,37 +324,31 @@ def repeated_spans(runs: DataFrame, length: int) -> DataFrame:
     return runs.groupBy("target").applyInArrow(merge, "key binary, begin long, end long")
 
 
-def _key(text: Column) -> Column:
-    """The first 16 bytes of a text's SHA-256 digest."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * KEY_BYTES))
-
+def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``key`` and ``spans`` (``begin``, ``end`` in bytes, by begin) of every one of ``texts`` that shares a passage of ``length`` bytes.
 
-def find_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH) -> DataFrame:
-    """``key`` and ``spans`` (``begin``, ``end`` in bytes, in order) of every text that shares a passage of ``length`` bytes.
-
-    The spans may overlap. Texts that occur several times are one whole span.
+    ``texts`` has one binary column, ``text``. The spans may overlap. A text that occurs several times is one whole span, with an end beyond its
+    last byte, and is listed for every turn that its copies may have.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(doc_id).cast("string").alias("doc"), F.col(text).cast("binary").alias("text")).where(
-        F.length("text") >= length).withColumn("key", _key(F.col("text")))
-    named = stored(spark, texts.select("key", "doc", F.length("text").cast("long").alias("size")), "text_keys")
-    copied = stored(spark, named.groupBy("key").agg(F.min("doc").alias("kept"), F.max("size").alias("size"), F.count("*").alias("copies")
-                                                    ).where("copies > 1"), "copied_texts")
-    others = stored(spark, named.join(copied, "key").where(~F.col("doc").eqNullSafe(F.col("kept"))).select(
-        F.col("key").alias("copy_key"), F.col("doc").alias("copy")).distinct(), "copies")
-    texts = texts.join(others, (F.col("key") == F.col("copy_key")) & F.col("doc").eqNullSafe(F.col("copy")), "left_anti").select("key", "text")
-
+    spark = texts.sparkSession
+    texts = texts.where(F.length("text") >= length)
     anchors = stored(spark, list_anchors(texts, length), "anchors")
-    repeated = anchors.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram")
-    anchors = stored(spark, anchors.join(repeated, "gram", "left_semi").drop("gram"), "repeated_anchors")
-    ranges = -(-anchors.count() // RANGE_SUFFIXES)
-    splits = anchors.agg(F.percentile_approx("head", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0] if ranges > 1 else []
-    listed = anchors.groupBy("key").agg(F.collect_list(F.struct("at", "first", "last")).alias("anchors"))
-    runs = sorted_runs(texts.join(listed, "key"), sorted(set(splits)), length)
-    spans = stored(spark, repeated_spans(runs, length), "repeated_spans")
-    found = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"))
-    whole = copied.select("key", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))).alias("spans"))
-    return stored(spark, found.join(copied, "key", "left_anti").unionByName(whole), "spans_by_text")
+    # Every text has one anchor whose windows begin with the text.
+    copied = stored(spark, anchors.where("at = before").groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1").select("key"), "copied_texts")
+    repeated = anchors.groupBy("gram").agg(F.sum("held").alias("held")).where("held > 1").select("gram")
+    shared = anchors.where("held = 1").join(repeated, "gram", "left_semi").unionByName(anchors.where("held <> 1"))
+    listed = stored(spark, shared.groupBy("key").agg(
+        F.collect_set(F.struct("at", "before", "span")).alias("anchors"), F.collect_set("head").alias("heads")), "repeated_anchors")
+    ranges = 1 + listed.agg(F.sum(F.size("anchors"))).first()[0] // RANGE_SUFFIXES if not listed.isEmpty() else 1
+    splits = listed.select(F.explode("heads").alias("head")).agg(
+        F.percentile_approx("head", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0] if ranges > 1 else []
+    packed = pack_texts(texts).where("turn = 0").join(listed.select("key", "anchors"), "key")
+    spans = stored(spark, repeated_spans(sorted_runs(packed, sorted(set(splits or [])), length), length), "repeated_spans")
+    found = spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.lit(2**62).alias("end")))
+    turns = F.explode(F.array(*map(F.lit, range(TURNS + 1)))).alias("turn")
+    return stored(spark, found.join(copied, "key", "left_anti").select("key", F.lit(0).alias("turn"), "spans").unionByName(
+        copied.select("key", turns, whole.alias("spans"))), "spans_by_text")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -299,9 +365,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(batches):
         for batch in batches:
             spans, kept = [], []
-            for body, found in zip(batch.column("text"), batch.column("spans")):
-                body, merged, pieces, at = body.as_buffer(), [], [], 0
+            for packed, size, found in zip(*(batch.column(c) for c in ("packed", "size", "spans"))):
+                body, merged, pieces, at = unpack_text(packed, size), [], [], 0
                 for span in found.as_py() or ():
+                    span["end"] = min(span["end"], len(body))
                     if merged and span["begin"] <= merged[-1]["end"]:
                         merged[-1]["end"] = max(merged[-1]["end"], span["end"])
                     else:
@@ -312,12 +379,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 spans.append(merged)
                 kept.append(b"".join([*pieces, body[at:]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("n_bytes"), pa.array(spans, batch.column("spans").type), pa.array(kept, pa.binary())],
+                [batch.column("doc"), batch.column("size"), pa.array(spans, batch.column("spans").type), pa.array(kept, pa.binary())],
                 names=[doc_id, "n_bytes", "spans", "kept"])
 
-    found = find_repeats(docs, doc_id, text, length)
-    body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(doc_id).alias("doc"), body.alias("text")).withColumn("key", _key(F.col("text")))
-    rows = rows.join(found, "key", "left").select("doc", "text", F.length("text").cast("long").alias("n_bytes"), "spans")
-    schema = rows.select(F.col("doc").alias(doc_id), "n_bytes", "spans", F.col("text").alias("kept")).schema
+    rows = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    found = find_repeats(rows.select("text"), length)
+    rows = pack_texts(rows).join(found, ["key", "turn"], "left").select("doc", "packed", "size", "spans")
+    schema = rows.select(F.col("doc").alias(doc_id), F.col("size").alias("n_bytes"), "spans", F.col("packed").alias("kept")).schema
     return rows.mapInArrow(cut, schema)
