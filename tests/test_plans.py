@@ -1,10 +1,12 @@
 """Plan checks: filters reach the Parquet scans, small sides are broadcast, settlement stays in the JVM."""
 
 import os
+import shutil
 
 from compare import data_root
+from wattlake.operators import reports
 from wattlake.plans import jobs
-from wattlake.plans.market import Market
+from wattlake.plans.market import SETTLED_TABLES, Market
 
 
 def plan_of(df) -> str:
@@ -67,8 +69,25 @@ def test_backtest_shuffles_consolidated_prices_once(spark):
 
 
 def test_settlement_stores_no_prices(spark):
-    m = Market(spark, os.path.join(data_root(), "sf0.01"), materialize=True)
-    m.ledger
-    stored = {os.path.basename(os.path.dirname(f)) for t in (m.master, m.ledger, m.rt, m.da) for f in t.inputFiles()}
+    m = Market(spark, os.path.join(data_root(), "sf0.01"), settled=True)
+    stored = {part for t in (m.master, m.ledger, m.rt, m.da) for f in t.inputFiles() for part in f.split("/")}
     assert {"master", "ledger"} <= stored
     assert not {"rt", "da"} & stored
+
+
+def test_reports_start_from_the_settlement_of_an_earlier_run(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    for name in SETTLED_TABLES:
+        shutil.copy(os.path.join(source, f"{name}.parquet"), tmp_path)
+    first, second = (Market(spark, str(tmp_path), settled=True) for _ in range(2))
+    reports.market_report(first.breakdown, first.ledger).count()
+    later = reports.market_report(second.breakdown, second.ledger)
+    assert second.settlement_folder == first.settlement_folder
+    stored = os.path.basename(first.settlement_folder)
+    assert later.inputFiles() and all(f"/{stored}/" in f for f in later.inputFiles())
+    assert str(tmp_path) not in plan_of(later)
+    # A further report file settles the fleet anew.
+    shutil.move(tmp_path / "point_overrides.parquet", tmp_path / "first.parquet")
+    (tmp_path / "point_overrides.parquet").mkdir()
+    shutil.move(tmp_path / "first.parquet", tmp_path / "point_overrides.parquet" / "first.parquet")
+    assert Market(spark, str(tmp_path), settled=True).settlement_folder != first.settlement_folder

@@ -246,3 +246,20 @@ def modelled_annual_revenue(batteries: DataFrame, prices: DataFrame, min_hours:
         ratio("total", "mw").alias("revenue_per_mw"),
         ratio(F.col("total"), F.col("mw") * mwh_hours).alias("revenue_per_mwh"),
     )
+
+
+def day_ahead_premium(da_clean: DataFrame, rt_clean: DataFrame) -> DataFrame:
+    """How much more day-ahead pays than real time, per settlement point, month and hour of the day.
+
+    An hour's real-time price is the mean of the quarter-hours that have one; hours priced in one market alone are left out. The repeated
+    autumn hour is an hour of its own.
+    """
+    hour = ["settlement_point", "delivery_date", "hour_ending", "dst_flag"]
+    rt = rt_clean.withColumnRenamed("delivery_hour", "hour_ending").groupBy(*hour).agg(F.avg("price").alias("rt"))
+    da = da_clean.filter(F.col("price").isNotNull()).select(*hour, F.col("price").alias("da"))
+    both = da.join(rt.filter(F.col("rt").isNotNull()), hour)
+    premium = F.col("da") - F.col("rt")
+    return both.groupBy("settlement_point", F.date_format("delivery_date", "yyyy-MM").alias("month"), "hour_ending").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg("da").alias("mean_dam"), F.avg("rt").alias("mean_rt"),
+        (F.avg("da") - F.avg("rt")).alias("mean_premium"), F.stddev_samp(premium).alias("sd_premium"),
+        F.avg((premium > 0).cast("double")).alias("positive_share"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattlake import config
 from wattlake.functions.columns import ratio
-from wattlake.operators.reports import sorted_values
+from wattlake.operators.reports import array_median, sorted_values, strategy
+
 
 def _zero():
     return F.lit(0.0)
@@ -106,6 +107,32 @@ def composite_index(components: dict) -> DataFrame:
     return row.select(composite.alias("composite"), *names)
 
 
+# Weight of each operating strategy's benchmark, and whether that is the upper quartile or the median.
+STRATEGY_BENCHMARKS = {"energy": (0.4, "upper"), "ancillary": (0.3, "upper"), "balanced": (0.25, "median"), "conservative": (0.05, "median")}
+
+
+def strategy_composite_index(breakdown: DataFrame, rt_revenue: DataFrame, cycle_hours: float = 2.0,
+                             least_cycles: float = 0.5) -> DataFrame:
+    """Benchmark of each operating strategy in revenue per MW-year, and their weighted blend, in one row.
+
+    A battery that discharges fewer than ``least_cycles`` times its ``cycle_hours`` of energy a day is ``conservative``; others
+    go by the energy share of their revenue. A strategy without batteries has a null benchmark that counts as 0.
+    """
+    discharged = rt_revenue.groupBy("resource_name").agg(F.sum("discharged_mwh").alias("mwh"))
+    fleet = breakdown.filter(F.col("capacity_mw") > 0).join(discharged, "resource_name", "left")
+    cycles = F.coalesce("mwh", _zero()) / (F.col("capacity_mw") * cycle_hours * F.col("days"))
+    kinds = F.when(cycles < least_cycles, F.lit("conservative")).otherwise(strategy())
+    # One list entry per battery: the registry bounds their size.
+    lists = fleet.select(kinds.alias("kind"), "revenue_per_mw_year").agg(
+        F.count(F.lit(1)).alias("n_resources"),
+        *[F.sort_array(F.collect_list(F.when(F.col("kind") == k, F.col("revenue_per_mw_year")))).alias(k) for k in STRATEGY_BENCHMARKS])
+    benchmarks = lists.select("n_resources", *[
+        (F.get(F.col(k), F.floor(F.size(k) * 0.75).cast("int")) if at == "upper" else array_median(F.col(k))).alias(k)
+        for k, (_, at) in STRATEGY_BENCHMARKS.items()])
+    blend = sum((F.coalesce(k, _zero()) * weight for k, (weight, _) in STRATEGY_BENCHMARKS.items()), _zero())
+    return benchmarks.select(blend.alias("index"), *STRATEGY_BENCHMARKS, "n_resources")
+
+
 def availability(sced_clean: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
     """Share of each battery's dispatch runs in which it was not reported out of service."""
     s = sced_clean.filter(F.col("resource_type") == storage_type)

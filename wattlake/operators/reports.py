@@ -6,12 +6,14 @@ rankings and fleet-wide windows run only after aggregation to one row per
 resource, year, month or day, so no window ever sees raw fact rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ratio
+from wattlake.operators.dedup import union_drifted
 from wattlake.operators.settlement import LEDGER_SERVICES
 
+
 def _zero():
     return F.lit(0.0)
 
@@ -136,12 +138,16 @@ def market_index(breakdown: DataFrame) -> DataFrame:
     )
 
 
-def strategy_mix(breakdown: DataFrame, energy_above: float = 0.7, ancillary_below: float = 0.3) -> DataFrame:
-    """Batteries counted by strategy from the energy share of their annualized revenue."""
+def strategy(energy_above: float = 0.7, ancillary_below: float = 0.3) -> Column:
+    """A battery's operating strategy from the energy share of its annualized revenue."""
     share = ratio("energy_annual", "total_annual")
-    strategy = (F.when(share > energy_above, F.lit("energy"))
-                .when(share < ancillary_below, F.lit("ancillary")).otherwise(F.lit("balanced")))
-    return breakdown.groupBy(strategy.alias("strategy")).agg(F.count(F.lit(1)).alias("n_resources"))
+    return (F.when(share > energy_above, F.lit("energy"))
+            .when(share < ancillary_below, F.lit("ancillary")).otherwise(F.lit("balanced")))
+
+
+def strategy_mix(breakdown: DataFrame, energy_above: float = 0.7, ancillary_below: float = 0.3) -> DataFrame:
+    """Batteries counted by operating strategy."""
+    return breakdown.groupBy(strategy(energy_above, ancillary_below).alias("strategy")).agg(F.count(F.lit(1)).alias("n_resources"))
 
 
 def performance_tiers(breakdown: DataFrame, median: DataFrame) -> DataFrame:
@@ -170,6 +176,53 @@ def performance_tiers(breakdown: DataFrame, median: DataFrame) -> DataFrame:
                       gap.alias("gap_to_median_pct"))
 
 
+def market_report(breakdown: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All fleet reports in one long table: ``section``, ``item``, ``metric`` and ``value``.
+
+    An item is the report's key (a battery, revenue stream, strategy or month; ``fleet`` where the report is one row) and a
+    metric each of its numbers, null ones included. Texts such as the tier are left out.
+    """
+    index = market_index(breakdown)
+    sections = {
+        "portfolio_summary": (portfolio_summary(breakdown), None),
+        "market_index": (index, None),
+        "performance_tiers": (performance_tiers(breakdown, index).drop("tier"), "resource_name"),
+        "revenue_composition": (revenue_composition(ledger), "stream"),
+        "strategy_mix": (strategy_mix(breakdown), "strategy"),
+        "monthly_trends": (monthly_trends(ledger), "month"),
+    }
+    return union_drifted(df.select(
+        F.lit(section).alias("section"), (F.col(key) if key else F.lit("fleet")).alias("item"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                           for c in df.columns if c != key])))
+        for section, (df, key) in sections.items())
+
+
+def cycling_report(meters: DataFrame, master: DataFrame, specs: DataFrame, monthly: DataFrame,
+                   default_hours: float = 2.0) -> DataFrame:
+    """Per battery and month: metered energy in and out, efficiency, full cycles and revenue per cycle.
+
+    A full cycle discharges the battery's largest MW for its hours of storage (``default_hours`` where unknown). The
+    efficiency may exceed 1 when a month ends emptier than it began. Quotients by zero are null.
+    """
+    value = F.col("interval_value")
+    readings = meters.filter(value.isNotNull()).select(
+        F.col("resource_code").alias("resource_name"), F.to_date("interval_time").alias("day"), "interval_value")
+    g = readings.groupBy("resource_name", F.trunc("day", "month").alias("month")).agg(
+        F.count_distinct("day").alias("days"), F.coalesce(F.sum(F.when(value > 0, value)), _zero()).alias("discharged_mwh"),
+        F.coalesce(F.sum(F.when(value < 0, -value)), _zero()).alias("charged_mwh"))
+    hours = specs.filter(F.col("duration_hours") > 0).groupBy(F.trim("resource_name").alias("resource_name")).agg(
+        F.max("duration_hours").alias("hours"))
+    j = (g.join(master.select("resource_name", "max_capacity_mw"), "resource_name").join(hours, "resource_name", "left")
+         .join(monthly.select("resource_name", "month", F.col("total").alias("revenue")), ["resource_name", "month"], "left"))
+    cycles = F.try_divide("discharged_mwh", F.col("max_capacity_mw") * F.coalesce("hours", F.lit(default_hours)))
+    j = j.withColumn("full_cycles", cycles).withColumn("revenue", F.coalesce("revenue", _zero()))
+    return j.select("resource_name", "month", "days", "discharged_mwh", "charged_mwh",
+                    F.try_divide("discharged_mwh", "charged_mwh").alias("efficiency"), "full_cycles",
+                    F.try_divide("full_cycles", "days").alias("cycles_per_day"), "revenue",
+                    F.try_divide("revenue", "full_cycles").alias("revenue_per_cycle"))
+
+
 def leaderboard(breakdown: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` batteries by annualized revenue per MW-year (ties by name)."""
     top = breakdown.orderBy(F.desc_nulls_last("revenue_per_mw_year"), F.asc("resource_name")).limit(n)

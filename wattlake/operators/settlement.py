@@ -219,6 +219,31 @@ def metered_revenue(meter_clean: DataFrame, points: DataFrame, rt_clean: DataFra
     )
 
 
+def two_settlement_revenue(meter_clean: DataFrame, dam_raw: DataFrame, points: DataFrame, rt_clean: DataFrame,
+                           fallback_hub: str = config.FALLBACK_HUB) -> DataFrame:
+    """Net energy revenue per battery and day: the day-ahead award at its own price, and what the meter deviates from it at the real-time price.
+
+    A reading is compared with a quarter of its hour's award (0 without one). Days need a priced reading. A battery
+    that delivers exactly its award earns its day-ahead revenue alone.
+    """
+    hour = ["resource_name", "delivery_date", "delivery_hour", "dst_flag"]
+    awards = storage_rows(dam_raw).groupBy(
+        F.trim("resource_name").alias("resource_name"), C.market_date("delivery_date").alias("delivery_date"),
+        F.col("hour_ending").try_cast("int").alias("delivery_hour"), C.flag_or_n("repeated_hour_flag").alias("dst_flag"),
+    ).agg(F.coalesce(F.sum("awarded_quantity"), F.lit(0.0)).alias("award_mw"))
+    readings = meter_intervals(meter_clean).filter(F.col("interval_value").isNotNull())
+    priced = _priced(readings, points, rt_clean, fallback_hub).join(awards, hour, "left")
+    deviation = F.col("interval_value") - F.coalesce("award_mw", F.lit(0.0)) / 4
+    days = priced.groupBy("resource_name", "delivery_date").agg(
+        F.count(F.lit(1)).alias("n_intervals"), F.sum(deviation).alias("deviation_mwh"),
+        F.sum(deviation * F.col("price")).alias("deviation_revenue"))
+    sold = dam_energy_revenue(dam_raw).select("resource_name", "delivery_date", F.col("net_revenue").alias("day_ahead_revenue"))
+    both = days.join(sold, ["resource_name", "delivery_date"], "left").withColumn(
+        "day_ahead_revenue", F.coalesce("day_ahead_revenue", F.lit(0.0)))
+    return both.select("resource_name", "delivery_date", "n_intervals", "day_ahead_revenue", "deviation_mwh", "deviation_revenue",
+                       (F.col("day_ahead_revenue") + F.col("deviation_revenue")).alias("energy_revenue"))
+
+
 LEDGER_SERVICES = ("regup", "regdown", "rrs", "ecrs", "nonspin")
 
 

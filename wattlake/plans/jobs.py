@@ -234,17 +234,24 @@ def metered_revenue(spark: SparkSession, root: str) -> DataFrame:
     return settlement.metered_revenue(m.meters, m.points, m.rt)
 
 
+def two_settlement_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Net energy revenue per battery and day: day-ahead awards plus metered deviations at real-time prices."""
+    m = Market(spark, root)
+    return settlement.two_settlement_revenue(m.meters, m.dam, m.points, m.rt)
+
+
 def daily_ledger(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """The settlement job: gross daily revenue ledger of every battery.
 
-    Writes the master list, the ledger partitioned by year and a headered CSV copy
-    of the ledger; returns the ledger as stored.
+    Stores the master list and the ledger, by year, for all reports to start from, and a headered CSV copy of the ledger; returns
+    the ledger as stored. ``out`` names a folder for further copies of the tables.
     """
-    m = Market(spark, root, materialize=True)
-    path = _out(spark, out, "settlement")
-    m.master.write.mode("overwrite").parquet(path + "/master_list")
-    cols = m.ledger.columns
-    led = _write_read(spark, m.ledger.withColumn("year", F.year("date")), path + "/ledger", cols=cols)
+    m = Market(spark, root, settled=True)
+    path = _out(spark, out, "settlement_exports")
+    led = m.ledger
+    if out:
+        m.master.write.mode("overwrite").parquet(path + "/master_list")
+        led = _write_read(spark, led.withColumn("year", F.year("date")), path + "/ledger", cols=led.columns)
     sinks.export_csv(led, path + "/ledger_csv", max_rows=None)
     return led
 
@@ -275,89 +282,104 @@ def location_premium(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per battery by stream."""
-    return Market(spark, root).monthly
+    return Market(spark, root, settled=True).monthly
 
 
 def annual_revenue(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """Yearly revenue per battery with $/MW, $/MWh and stream shares; writes the annual table."""
-    df = Market(spark, root, materialize=True).annual
+    df = Market(spark, root, settled=True).annual
     return _write_read(spark, df, _out(spark, out, "annual_revenue"), cols=df.columns)
 
 
 def annualized_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Each battery's revenue streams scaled to a full year, and revenue per MW-year."""
-    return Market(spark, root, materialize=True).breakdown
+    return Market(spark, root, settled=True).breakdown
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.portfolio_summary(Market(spark, root, materialize=True).breakdown)
+    return reports.portfolio_summary(Market(spark, root, settled=True).breakdown)
 
 
 def market_index(spark: SparkSession, root: str) -> DataFrame:
-    return reports.market_index(Market(spark, root, materialize=True).breakdown)
+    return reports.market_index(Market(spark, root, settled=True).breakdown)
 
 
 def strategy_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.strategy_mix(Market(spark, root, materialize=True).breakdown)
+    return reports.strategy_mix(Market(spark, root, settled=True).breakdown)
 
 
 def performance_tiers(spark: SparkSession, root: str) -> DataFrame:
-    b = Market(spark, root, materialize=True).breakdown
+    b = Market(spark, root, settled=True).breakdown
     return reports.performance_tiers(b, reports.market_index(b))
 
 
+def market_report(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """Every section of the fleet's market report, from the stored ledger alone; writes the report table."""
+    m = Market(spark, root, settled=True)
+    path = _out(spark, out, "market_report")
+    report = reports.market_report(m.breakdown, m.ledger)
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*report.columns)
+
+
+def cycling_report(spark: SparkSession, root: str) -> DataFrame:
+    """How hard each battery works per month: energy in and out, efficiency, full cycles and revenue per cycle."""
+    m = Market(spark, root, settled=True)
+    return reports.cycling_report(m.meters, m.master, m.specs, m.monthly)
+
+
 def leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return reports.leaderboard(Market(spark, root, materialize=True).breakdown, n)
+    return reports.leaderboard(Market(spark, root, settled=True).breakdown, n)
 
 
 def top_per_year(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return reports.top_per_year(Market(spark, root, materialize=True).annual, "revenue_per_mw", n)
+    return reports.top_per_year(Market(spark, root, settled=True).annual, "revenue_per_mw", n)
 
 
 def top_resources(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return reports.top_resources(m.master, m.ledger)
 
 
 def yearly_market_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_market_summary(Market(spark, root, materialize=True).annual)
+    return reports.yearly_market_summary(Market(spark, root, settled=True).annual)
 
 
 def energy_share_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.energy_share_stats(Market(spark, root, materialize=True).annual)
+    return reports.energy_share_stats(Market(spark, root, settled=True).annual)
 
 
 def energy_share_trend(spark: SparkSession, root: str, since: int = 2022) -> DataFrame:
-    return reports.energy_share_trend(reports.energy_share_stats(Market(spark, root, materialize=True).annual), since)
+    return reports.energy_share_trend(reports.energy_share_stats(Market(spark, root, settled=True).annual), since)
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_trends(Market(spark, root).ledger)
+    return reports.monthly_trends(Market(spark, root, settled=True).ledger)
 
 
 def revenue_composition(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_composition(Market(spark, root).ledger)
+    return reports.revenue_composition(Market(spark, root, settled=True).ledger)
 
 
 def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cumulative_revenue(Market(spark, root).ledger)
+    return reports.cumulative_revenue(Market(spark, root, settled=True).ledger)
 
 
 def market_daily_rolling(spark: SparkSession, root: str) -> DataFrame:
-    return reports.market_daily_rolling(Market(spark, root).ledger)
+    return reports.market_daily_rolling(Market(spark, root, settled=True).ledger)
 
 
 def operational_flags(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return reports.operational_flags(m.ledger, m.master)
 
 
 def monthly_matrix(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return reports.monthly_matrix(Market(spark, root, materialize=True).ledger, n)
+    return reports.monthly_matrix(Market(spark, root, settled=True).ledger, n)
 
 
 def resource_year_grid(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return reports.resource_year_grid(m.master, m.ledger)
 
 
@@ -367,7 +389,7 @@ def as_share_at_mean_price(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_year_export(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """The yearly per-battery revenue table exported as headered CSV, Arrow IPC and Parquet by year."""
-    df = Market(spark, root, materialize=True).annual
+    df = Market(spark, root, settled=True).annual
     path = _out(spark, out, "resource_year_export")
     stored = _write_read(spark, df, path + "/parquet", cols=df.columns)
     sinks.export_csv(stored, path + "/csv")
@@ -377,6 +399,12 @@ def resource_year_export(spark: SparkSession, root: str, out: str = None) -> Dat
 
 # =============================================================== arbitrage
 
+def day_ahead_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Day-ahead minus real-time price per settlement point, month and hour of the day."""
+    m = Market(spark, root)
+    return arbitrage.day_ahead_premium(m.da, m.rt)
+
+
 def tbx_windows(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     """TB1, TB2 and TB4 arbitrage windows of every point and day in both markets.
 
@@ -400,21 +428,21 @@ def _tbx_daily(m: Market) -> DataFrame:
 
 def tbx_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per battery unit and day: day-ahead, real-time and blended arbitrage revenue."""
-    return _tbx_daily(Market(spark, root, materialize=True, store_prices=True))
+    return _tbx_daily(Market(spark, root, settled=True, store_prices=True))
 
 
 def arbitrage_capture(spark: SparkSession, root: str) -> DataFrame:
     """Settled energy revenue of each battery against its price-only benchmark, by month."""
-    m = Market(spark, root, materialize=True, store_prices=True)
+    m = Market(spark, root, settled=True, store_prices=True)
     return arbitrage.arbitrage_capture(m.ledger, _tbx_daily(m), m.specs)
 
 
 def best_strategy(spark: SparkSession, root: str) -> DataFrame:
-    return arbitrage.best_strategy(_tbx_daily(Market(spark, root, materialize=True, store_prices=True)))
+    return arbitrage.best_strategy(_tbx_daily(Market(spark, root, settled=True, store_prices=True)))
 
 
 def tbx_summary(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True, store_prices=True)
+    m = Market(spark, root, settled=True, store_prices=True)
     return arbitrage.tbx_summary(arbitrage.best_strategy(_tbx_daily(m)), m.prices)
 
 
@@ -508,31 +536,31 @@ def drop_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
 # =============================================================== indices
 
 def capacity_weighted_index(spark: SparkSession, root: str) -> DataFrame:
-    return indices.capacity_weighted_index(Market(spark, root, materialize=True).breakdown)
+    return indices.capacity_weighted_index(Market(spark, root, settled=True).breakdown)
 
 
 def duration_normalized_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return indices.duration_normalized_index(m.breakdown, m.specs)
 
 
 def vintage_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return indices.vintage_adjusted_index(m.breakdown, m.specs, m.ledger)
 
 
 def location_neutral_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True, store_prices=True)
+    m = Market(spark, root, settled=True, store_prices=True)
     return indices.location_neutral_index(m.breakdown, m.points, m.rt)
 
 
 def risk_adjusted_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return indices.risk_adjusted_index(m.breakdown, m.monthly)
 
 
 def composite_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True, store_prices=True)
+    m = Market(spark, root, settled=True, store_prices=True)
     return indices.composite_index({
         "capacity_weighted": indices.capacity_weighted_index(m.breakdown),
         "duration_normalized": indices.duration_normalized_index(m.breakdown, m.specs),
@@ -542,20 +570,26 @@ def composite_index(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def strategy_composite_index(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet benchmark blended from the benchmarks of the operating strategies."""
+    m = Market(spark, root, settled=True)
+    return indices.strategy_composite_index(m.breakdown, m.rt_rev)
+
+
 def top100_index(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return indices.top100_index(m.breakdown, m.specs, m.annual, indices.availability(m.storage_runs))
 
 
 def top100_subindices(spark: SparkSession, root: str) -> DataFrame:
     """Sub-indices of the 100 largest eligible batteries by duration, strategy and age."""
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     runs = consolidate.storage_rows(m.raw("sced_dispatch")).distinct()
     return indices.top100_subindices(m.breakdown, m.specs, m.ledger, indices.availability(runs))
 
 
 def tiered_indices(spark: SparkSession, root: str) -> DataFrame:
-    m = Market(spark, root, materialize=True)
+    m = Market(spark, root, settled=True)
     return indices.tiered_indices(m.ledger, m.breakdown)
 
 

@@ -4,14 +4,11 @@ A :class:`Market` reads the raw report tables of a folder and exposes the
 consolidated and derived tables the jobs build on (clean prices, the master
 list, the daily ledger, ...). Each property is built once per ``Market``.
 
-The hand-over tables that many jobs read several times (the master list, the daily
-ledger) can be cut from their lineage by writing
-them once as Parquet below the session's checkpoint folder: a job that combines five
-indices then computes the ledger once instead of five times, and a lost
-executor costs a re-read of the checkpoint, not a recomputation from the raw
-reports. Jobs that read one of them once keep the default ``materialize=False``
-(one lazy plan, no extra write); jobs that combine several derived tables pass
-``materialize=True``. Settlement reads the prices once, straight from their
+The fleet is settled once for each state of the raw reports: the master list and the
+daily ledger, by year, are stored together below the session's checkpoint folder, and every report
+with ``settled=True`` starts from them. A later run finds them there and opens no
+raw report; a changed, added or removed report file leads to a new settlement.
+Jobs of the settlement itself keep the default ``settled=False`` (one lazy plan, nothing stored). Settlement reads the prices once, straight from their
 consolidation; jobs that use them for more than that pass ``store_prices=True``.
 """
 
@@ -21,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import arbitrage, consolidate, registry, reports, settlement
-from wattlake.sources.tables import read_table
-from wattlake.sources.workspace import run_folder
+from wattlake.sources import sinks
+from wattlake.sources.tables import read_table, table_path
+from wattlake.sources.workspace import files_state, run_folder, shared_tables
+
+# The raw reports that the fleet is settled from.
+SETTLED_TABLES = ("dam_awards", "sced_dispatch", "rt_prices", "point_overrides")
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = False, store_prices: bool = False):
+    def __init__(self, spark: SparkSession, root: str, settled: bool = False, store_prices: bool = False):
         self.spark = spark
         self.root = root
-        self.materialize = materialize
+        self.settled = settled
         self.store_prices = store_prices
         self._folder = None
 
@@ -43,6 +44,18 @@ class Market:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def settlement_folder(self) -> str:
+        """Where the master list and the ledger of these raw reports lie; settles the fleet if no run has done so."""
+        def settle(folder: str) -> None:
+            fresh = Market(self.spark, self.root)
+            fresh.master.write.parquet(f"{folder}/master")
+            fresh.master = self.spark.read.parquet(f"{folder}/master")
+            sinks.write_partitioned(fresh.ledger.withColumn("year", F.year("date")), f"{folder}/ledger")
+
+        state = files_state(self.spark, [table_path(self.root, name) for name in SETTLED_TABLES])
+        return shared_tables(self.spark, "settlement", state, settle)
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -79,7 +92,9 @@ class Market:
     # ---- registry
     @cached_property
     def master(self) -> DataFrame:
-        return self._kept(registry.master_list(self.dam), "master", self.materialize)
+        if self.settled:
+            return self.spark.read.parquet(f"{self.settlement_folder}/master")
+        return registry.master_list(self.dam)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -122,7 +137,9 @@ class Market:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._kept(settlement.ledger_from_disclosures(self.dam, self.rt_rev), "ledger", self.materialize)
+        if self.settled:
+            return self.spark.read.parquet(f"{self.settlement_folder}/ledger").drop("year")
+        return settlement.ledger_from_disclosures(self.dam, self.rt_rev)
 
     # ---- rollups
     @cached_property

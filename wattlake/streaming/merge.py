@@ -18,16 +18,9 @@ partitions, not the size of the table.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+from wattlake.sources.files import path_exists
+from wattlake.sources.files import remove as _remove
+from wattlake.sources.files import touch as _touch
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -35,16 +28,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def read_table(spark: SparkSession, path: str):
     """The table at ``path``, or ``None`` while it holds no data file yet."""
     if not path_exists(spark, path):
