@@ -222,3 +222,15 @@ def test_drop_year_mismatch_finds_a_file_spanning_new_year(spark):
     ], schema)
     got = [(r["member"], r["file_year"], r["row_year"]) for r in quality.drop_year_mismatch(lines).collect()]
     assert got == [("a.csv", 2025, 2024)]
+
+
+def test_hourly_prices_come_from_the_first_row_even_without_one(spark):
+    # Made up: the first file's first resource has no price for regulation up.
+    rows = [("11/01/2024", 1, "N", "PWRSTR", "BAT", 10.0, 2.0, 7.0, 3.0, "f1"), ("11/01/2024", 1, "N", "GAS", "A", None, None, None, 5.0, "f1")]
+    df = spark.createDataFrame(rows, "delivery_date string, hour_ending int, repeated_hour_flag string, resource_type string, resource_name string, "
+                               "regup_awarded double, regdown_awarded double, regup_mcpc double, regdown_mcpc double, source_file string")
+    missing = ["rrs_awarded", "rrspfr_awarded", "rrsffr_awarded", "rrsufr_awarded", "ecrssd_awarded", "nonspin_awarded", "rrs_mcpc", "ecrs_mcpc",
+               "nonspin_mcpc"]
+    df = df.withColumns({c: F.lit(None).cast("double") for c in missing})
+    got = {r["service"]: r["revenue"] for r in settlement.hourly_mcpc_revenue(df).collect()}
+    assert got == {"REGUP": 0.0, "REGDOWN": 10.0}

@@ -93,3 +93,14 @@ def test_availability_counts_runs_out_of_service(spark):
     runs = spark.createDataFrame([("A ", "PWRSTR", "ON"), ("A", "PWRSTR", "OUT"), ("A", "PWRSTR", None), ("A", "PWRSTR", "OFF"),
                                   ("G", "GAS", "OUT")], "resource_name string, resource_type string, resource_status string")
     assert [tuple(r) for r in indices.availability(runs).collect()] == [("A", 0.75)]
+
+
+def test_top_100_takes_batteries_with_six_active_months(spark):
+    fleet = breakdown(spark, [("A", 100.0, 30.0), ("B", 200.0, 10.0), ("SMALL", 900.0, 9.0), ("NEW", 900.0, 50.0), ("DOWN", 900.0, 50.0)])
+    specs = spark.createDataFrame([("A", 4.0, None), ("B", 1.0, None)], SPECS)
+    months = spark.createDataFrame([("A", 2), ("A", 4), ("B", 6), ("SMALL", 12), ("NEW", 5), ("DOWN", 12)], "resource_name string, active_months long")
+    up = spark.createDataFrame([("A", 0.8), ("B", 1.0), ("SMALL", 1.0), ("NEW", 1.0), ("DOWN", 0.79)], "resource_name string, availability double")
+    got = {r["group"]: (r["index"], r["n"], r["mean_duration_hours"]) for r in indices.top100_index(fleet, specs, months, up).collect()}
+    # (100 x 30 + 200 x 10) / 40 MW = 125 for 2.5 hours on average; A has 4 hours and B one.
+    assert got == {"all": (pytest.approx(125 * (2 / 2.5)**0.3), 2, 2.5), ">2h": (pytest.approx(100 * 0.5**0.3), 1, 4.0),
+                   "<=1h": (pytest.approx(200 * 2**0.3), 1, 1.0)}

@@ -3,8 +3,11 @@
 import os
 import shutil
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from compare import data_root
-from wattlake.operators import reports
+from wattlake.operators import consolidate, reports
 from wattlake.plans import jobs
 from wattlake.plans.market import SETTLED_TABLES, Market
 
@@ -91,3 +94,24 @@ def test_reports_start_from_the_settlement_of_an_earlier_run(spark, tmp_path):
     (tmp_path / "point_overrides.parquet").mkdir()
     shutil.move(tmp_path / "first.parquet", tmp_path / "point_overrides.parquet" / "first.parquet")
     assert Market(spark, str(tmp_path), settled=True).settlement_folder != first.settlement_folder
+
+
+def test_prices_are_sorted_once_for_deduplication_and_storage(spark):
+    raw = Market(spark, os.path.join(data_root(), "sf0.01")).raw("rt_prices")
+    text = plan_of(consolidate.rt_prices(raw, in_order=True)).split("== Initial Plan ==")[0]
+    assert text.count("Sort [") == 1 and text.count("Exchange ") == 1
+
+
+def test_stored_files_follow_the_data_and_keep_time_order(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.01")
+    for job in (jobs.consolidate_rt_prices, jobs.consolidate_dam_prices, jobs.consolidate_sced_dispatch):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # many input tasks
+        try:
+            stored = job(spark, root, str(tmp_path / job.__name__))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(stored.inputFiles()) <= 4, job.__name__
+    rows = spark.read.parquet(str(tmp_path / "consolidate_rt_prices")).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"), "interval_start")
+    back = F.col("interval_start") < F.lag("interval_start").over(Window.partitionBy("file").orderBy("place"))
+    assert rows.select(back.alias("back")).filter("back").count() == 0

@@ -5,6 +5,8 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from wattlake.operators import registry
@@ -39,6 +41,19 @@ def test_parquet_csv_arrow_json_round_trip(spark):
     assert_same(spark.read.schema(SCHEMA).json(f"{out}/json"), want, "json")
 
 
+def test_arrow_export_replaces_an_earlier_one_or_leaves_it(spark, tmp_path):
+    folder = tmp_path / "arrow"
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    sinks.export_arrow(df.repartition(4), str(folder))
+    failing = df.withColumn("total", F.when(F.col("year") == 2025, F.raise_error(F.lit("made up"))).otherwise(F.col("total")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        sinks.export_arrow(failing.repartition(4), str(folder))
+    assert os.listdir(tmp_path) == ["arrow"]
+    assert sum(pa.ipc.open_file(p).read_all().num_rows for p in glob.glob(f"{folder}/*.arrow")) == 4
+    sinks.export_arrow(df.limit(1), str(folder))
+    assert [pa.ipc.open_file(p).read_all().num_rows for p in glob.glob(f"{folder}/*.arrow")] == [1]
+
+
 def test_registered_rows_and_resources_by_point(spark):
     master = spark.createDataFrame([("BAT1", "N1"), ("BAT2", "N1"), ("BAT3", "N2")],
                                    "resource_name string, settlement_point string")

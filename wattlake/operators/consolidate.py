@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattlake import config
 from wattlake.functions import columns as C
 from wattlake.functions import timecols as T
-from wattlake.operators.dedup import latest_by_key
+from wattlake.operators.dedup import latest_by_key, latest_in_order
 from wattlake.sources import reports as R
 
 
@@ -24,10 +24,14 @@ RT_KEY = ["settlement_point", "delivery_date", "delivery_hour", "delivery_interv
 
 def rt_priority():
     """Which real-time price row wins a key: a correction file, then the later posting, then the file name."""
-    return [F.col("source_file").endswith("_corr.csv"), C.posting_stamp("source_file"), "source_file"]
+    return [F.col("source_file").endswith("_corr.csv"), C.posting_stamp("source_file"), F.col("source_file")]
 
 
-def rt_prices(raw: DataFrame) -> DataFrame:
+RT_ORDER = ["year", "interval_start", "settlement_point", *[k for k in RT_KEY if k != "settlement_point"]]
+DAM_ORDER = ["year", "hour_start", "settlement_point", "delivery_date", "hour_ending", "dst_flag"]
+
+
+def rt_prices(raw: DataFrame, in_order: bool = False) -> DataFrame:
     """15-minute real-time settlement point prices, one row per point and interval.
 
     Key: settlement point, delivery date, hour, interval and DST flag (absent = ``N``);
@@ -35,7 +39,8 @@ def rt_prices(raw: DataFrame) -> DataFrame:
     (name ending ``_corr.csv``) wins over the original; between files of the same
     kind the later posting stamp wins. ``interval_start`` is
     ``date + (hour - 1) h + (interval - 1) x 15 min``, so hour ending 24 stays on
-    its own day. Rows whose date, hour or interval do not parse are dropped.
+    its own day. Rows whose date, hour or interval do not parse are dropped. With ``in_order`` the rows
+    come sorted by time and point (see :func:`latest_in_order`).
     """
     df = raw.select(
         C.market_date("delivery_date").alias("delivery_date"),
@@ -47,24 +52,20 @@ def rt_prices(raw: DataFrame) -> DataFrame:
         F.col("settlement_point_price").try_cast("double").alias("price"),
         F.col("source_file"),
     ).dropna(subset=["delivery_date", "delivery_hour", "delivery_interval", "settlement_point"])
-    best = latest_by_key(df, RT_KEY, priority=rt_priority(), keep=["point_type", "price", "source_file"])
     start = T.add_minutes(
         T.add_hours(T.day_start("delivery_date"), F.col("delivery_hour") - 1),
         (F.col("delivery_interval") - 1) * config.RT_INTERVAL_MINUTES,
     )
-    return best.select(
-        "delivery_date", "delivery_hour", "delivery_interval", "dst_flag", "settlement_point",
-        "point_type", start.alias("interval_start"), "price",
-        F.year("delivery_date").alias("year"), "source_file",
-    )
+    columns = ["delivery_date", "delivery_hour", "delivery_interval", "dst_flag", "settlement_point",
+               "point_type", start.alias("interval_start"), "price", F.year("delivery_date").alias("year"), "source_file"]
+    if in_order:
+        return latest_in_order(df.select(*columns), RT_ORDER, rt_priority())
+    return latest_by_key(df, RT_KEY, priority=rt_priority(), keep=["point_type", "price", "source_file"]).select(*columns)
 
 
-def dam_prices(raw: DataFrame) -> DataFrame:
-    """Hourly day-ahead settlement point prices, the latest posting winning per key.
-
-    Hour ending may be written ``7`` or ``07:00``; ``hour_start = date + (HE - 1) h``.
-    """
-    df = raw.select(
+def typed_dam_prices(raw: DataFrame) -> DataFrame:
+    """Raw day-ahead price rows with typed columns; rows without a valid date, hour or point are dropped."""
+    return raw.select(
         C.market_date("delivery_date").alias("delivery_date"),
         C.hour_ending("hour_ending").alias("hour_ending"),
         C.flag_or_n("dst_flag").alias("dst_flag"),
@@ -72,9 +73,23 @@ def dam_prices(raw: DataFrame) -> DataFrame:
         F.col("settlement_point_price").try_cast("double").alias("price"),
         F.col("source_file"),
     ).dropna(subset=["delivery_date", "hour_ending", "settlement_point"])
+
+
+def dam_prices(raw: DataFrame, in_order: bool = False) -> DataFrame:
+    """Hourly day-ahead settlement point prices, the latest posting winning per key.
+
+    Hour ending may be written ``7`` or ``07:00``; ``hour_start = date + (HE - 1) h``. With ``in_order`` the rows
+    come sorted by time and point.
+    """
+    if in_order:
+        return latest_in_order(with_hour_start(typed_dam_prices(raw)), DAM_ORDER, [C.posting_stamp("source_file"), F.col("source_file")])
     keys = ["settlement_point", "delivery_date", "hour_ending", "dst_flag"]
-    best = latest_by_key(df, keys, priority=[C.posting_stamp("source_file"), "source_file"],
-                         keep=["price", "source_file"])
+    return with_hour_start(latest_by_key(typed_dam_prices(raw), keys, priority=[C.posting_stamp("source_file"), "source_file"],
+                                         keep=["price", "source_file"]))
+
+
+def with_hour_start(best: DataFrame) -> DataFrame:
+    """Consolidated day-ahead prices with the start of their hour and their year."""
     return best.select(
         "delivery_date", "hour_ending", "dst_flag", "settlement_point",
         T.add_hours(T.day_start("delivery_date"), F.col("hour_ending") - 1).alias("hour_start"),

@@ -6,7 +6,7 @@ window ``row_number()`` (which shuffles every row), the winner is picked with
 heavily republished key costs one partial row per task. As rows hold text, this is a sort-based aggregation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,17 @@ def latest_by_key(df: DataFrame, keys, priority, keep=None) -> DataFrame:
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in keep])
 
 
+def latest_in_order(df: DataFrame, keys, priority) -> DataFrame:
+    """The same rows as :func:`latest_by_key`, in ranges of ``keys`` and sorted by them, for tables that are stored next.
+
+    Rows are dealt into ranges and sorted once; that order serves the removal of earlier copies and the files written from it.
+    """
+    keys = list(keys)
+    best = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(p) for p in priority])
+    ranged = df.repartitionByRange(*keys)
+    return ranged.withColumn("_place", F.row_number().over(best)).filter("_place = 1").drop("_place")
+
+
 def union_drifted(frames) -> DataFrame:
     """UNION ALL of frames whose columns drift: matched by name, missing ones as nulls."""
     frames = list(frames)
@@ -33,9 +44,3 @@ def union_drifted(frames) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def dedup_exact(df: DataFrame, ignore=()) -> DataFrame:
-    """Removes identical rows, comparing every column except ``ignore`` (e.g. lineage)."""
-    cols = [c for c in df.columns if c not in set(ignore)]
-    return df.dropDuplicates(cols)

@@ -15,11 +15,14 @@ from wattlake.operators.consolidate import rrs_total, storage_rows
 from wattlake.sources import reports as R
 
 
+def _price_keys():
+    return [F.col("settlement_point_name").alias("settlement_point"), F.col("delivery_date"),
+            F.col("delivery_hour"), F.col("delivery_interval"), C.flag_or_n("dst_flag").alias("dst_flag")]
+
+
 def duplicate_keys(rt_raw: DataFrame) -> DataFrame:
     """Real-time price keys (point and interval, date as given) found in more than one raw row."""
-    keys = [F.col("settlement_point_name").alias("settlement_point"), F.col("delivery_date"),
-            F.col("delivery_hour"), F.col("delivery_interval"), C.flag_or_n("dst_flag").alias("dst_flag")]
-    g = rt_raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"),
+    g = rt_raw.groupBy(*_price_keys()).agg(F.count(F.lit(1)).alias("n_rows"),
                                   F.count_distinct("settlement_point_price").alias("n_prices"))
     return g.filter(F.col("n_rows") > 1)
 
@@ -57,17 +60,43 @@ def order_violations(lines: DataFrame, family: str = "sced_shadow_prices", time_
 def quality_summary(rt_raw: DataFrame, rt_clean: DataFrame) -> DataFrame:
     """One-row health report of the real-time price data.
 
-    Each figure is a scalar subquery over the same inputs, so the row is assembled
-    without joining tables.
+    The raw and the clean rows are read once each: the raw ones are counted by key, the clean ones by point and interval.
     """
-    raw = rt_raw.agg(F.count(F.lit(1)).alias("raw_rows"),
-                     F.count_distinct("settlement_point_name").alias("distinct_points"),
-                     F.count_if(F.col("settlement_point_price").isNull()).alias("null_prices"))
-    dup = duplicate_keys(rt_raw).agg(F.count(F.lit(1)))
-    gaps = time_gaps(rt_clean).agg(F.count(F.lit(1)))
-    clean = rt_clean.agg(F.count(F.lit(1)))
-    return raw.select("raw_rows", "distinct_points", dup.scalar().alias("duplicate_keys"),
-                      gaps.scalar().alias("gaps"), clean.scalar().alias("clean_rows"), "null_prices")
+    held = rt_raw.groupBy(*_price_keys()).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("settlement_point_price").isNull()).alias("nulls"))
+    raw = held.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("raw_rows"), F.count_distinct("settlement_point").alias("distinct_points"),
+                   F.count_if(F.col("n") > 1).alias("duplicate_keys"), F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_prices"))
+    starts = rt_clean.groupBy("settlement_point", "interval_start").agg(F.count(F.lit(1)).alias("n"))
+    minutes = F.timestamp_diff("MINUTE", F.lag("interval_start").over(
+        Window.partitionBy("settlement_point").orderBy("interval_start")), F.col("interval_start"))
+    clean = starts.withColumn("minutes", minutes).agg(
+        F.count_if((F.col("minutes") > 15) & (F.col("minutes") < 60)).alias("gaps"), F.coalesce(F.sum("n"), F.lit(0)).alias("clean_rows"))
+    return raw.join(clean, how="cross").select("raw_rows", "distinct_points", "duplicate_keys", "gaps", "clean_rows", "null_prices")
+
+
+def verify_stored_tables(stored: DataFrame, gap_datasets=("RT_Settlement_Point_Prices",), step_minutes: int = 15,
+                         max_gap_minutes: int = 60) -> DataFrame:
+    """Audit of a stored price table (``dataset, year, interval_start, location, dst_flag``) as its files lie, per dataset and year.
+
+    Counts rows, locations, keys held twice, holes in the series of ``gap_datasets`` (see :func:`time_gaps`) and files in which a
+    row is earlier than the one before it.
+    """
+    group = ["dataset", "year"]
+    keys = stored.groupBy(*group, "location", "interval_start", "dst_flag").agg(F.count(F.lit(1)).alias("n"))
+    sizes = keys.groupBy(*group).agg(F.sum("n").alias("n_rows"), F.count_distinct("location").alias("n_locations"),
+                                     F.count_if(F.col("n") > 1).alias("duplicate_keys"))
+    starts = stored.filter(F.col("dataset").isin(*gap_datasets)).select(*group, "location", "interval_start").distinct()
+    minutes = F.timestamp_diff("MINUTE", F.lag("interval_start").over(
+        Window.partitionBy(*group, "location").orderBy("interval_start")), F.col("interval_start"))
+    gaps = starts.withColumn("minutes", minutes).groupBy(*group).agg(
+        F.count_if((F.col("minutes") > step_minutes) & (F.col("minutes") < max_gap_minutes)).alias("gaps"))
+    rows = stored.select(*group, "interval_start", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    back = F.col("interval_start") < F.lag("interval_start").over(Window.partitionBy(*group, "file").orderBy("place"))
+    unsorted = rows.withColumn("back", back).filter("back").groupBy(*group).agg(F.count_distinct("file").alias("unsorted_files"))
+    count = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+    return sizes.join(gaps, group, "left").join(unsorted, group, "left").select(
+        *group, "n_rows", "n_locations", "duplicate_keys", count("gaps").alias("gaps"), count("unsorted_files").alias("unsorted_files"),
+        (F.col("duplicate_keys") + count("gaps") + count("unsorted_files")).alias("issues"))
 
 
 def schema_evolution(lines: DataFrame) -> DataFrame:
@@ -93,10 +122,6 @@ def schema_evolution(lines: DataFrame) -> DataFrame:
                     has("SettlementPoint", "Bus", "Resource", "Zone").alias("is_location"))
 
 
-# Month abbreviations of disclosure file-name dates (``-DD-MON-YY.csv``).
-MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
-
-
 def file_inventory(dam_raw: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
     """Files, rows and storage rows per disclosure report family and year, from the file names."""
     pat = r"-(\d{2})-([A-Za-z]{3})-(\d{2})\.csv$"

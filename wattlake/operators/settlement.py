@@ -334,9 +334,8 @@ def flat_price_estimate(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFr
 def hourly_mcpc_revenue(dam_raw: DataFrame, storage_type: str = config.STORAGE_TYPE) -> DataFrame:
     """Reserve revenue with one clearing price per hour and service for every battery.
 
-    The hour's price of a service is taken from the first disclosure row of that
-    hour that reports one (file order, then resource name, over all resource
-    types) and applied to every battery's award in that hour. This is the quick
+    The hour's prices are those of its first disclosure row (by file, then resource name, over all resource
+    types) and applied to every battery's award in that hour; a service without a price in that row earns nothing. This is the quick
     method of early scripts; :func:`as_revenue` with each row's own price is the
     settlement method.
     """
@@ -344,11 +343,9 @@ def hourly_mcpc_revenue(dam_raw: DataFrame, storage_type: str = config.STORAGE_T
             F.col("hour_ending").try_cast("int").alias("hour_ending"),
             C.flag_or_n("repeated_hour_flag").alias("repeated_hour_flag")]
     order = F.struct("source_file", "resource_name")
-    firsts = dam_raw.groupBy(*keys).agg(*[
-        F.min_by(F.col(p), F.when(F.col(p).isNotNull(), order)).alias(s) for s, _, p in AS_AWARD_COLUMNS
-    ])
-    hourly = firsts.select("delivery_date", "hour_ending", "repeated_hour_flag", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("service"), F.col(s).alias("hour_mcpc")) for s, _, _ in AS_AWARD_COLUMNS])))
+    prices = F.array(*[F.struct(F.lit(s).alias("service"), F.col(p).alias("hour_mcpc")) for s, _, p in AS_AWARD_COLUMNS])
+    hourly = dam_raw.groupBy(*keys).agg(F.min_by(prices, order).alias("first")).select(
+        "delivery_date", "hour_ending", "repeated_hour_flag", F.inline("first"))
     awards = as_awards_long(dam_raw, storage_type).drop("mcpc")
     j = awards.join(hourly, ["delivery_date", "hour_ending", "repeated_hour_flag", "service"], "left")
     return j.groupBy("resource_name", "delivery_date", "service").agg(

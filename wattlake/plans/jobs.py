@@ -19,23 +19,24 @@ from wattlake.operators import (
     consolidate,
     indices,
     mixed_reports,
+    price_history,
     quality,
     registry,
     reports,
     settlement,
 )
 from wattlake.plans.market import Market
-from wattlake.sources import sinks
-from wattlake.sources.tables import read_table
-from wattlake.sources.workspace import run_folder
+from wattlake.sources import price_archives, sinks
+from wattlake.sources.tables import read_table, table_path
+from wattlake.sources.workspace import files_state, run_folder, shared_tables
 
 
 def _out(spark, out, job):
     return out or run_folder(spark, job)
 
 
-def _write_read(spark, df, path, partition_cols=("year",), sort_cols=(), cols=None):
-    sinks.write_partitioned(df, path, partition_cols, sort_cols)
+def _write_read(spark, df, path, partition_cols=("year",), in_order=False, cols=None):
+    sinks.write_partitioned(df, path, partition_cols, in_order=in_order)
     back = spark.read.parquet(path)
     return back.select(*(cols or df.columns))
 
@@ -51,15 +52,15 @@ def consolidate_rt_prices(spark: SparkSession, root: str, out: str = None) -> Da
 
     Rows of each year are written in interval-start and point order.
     """
-    m = Market(spark, root)
-    return _write_read(spark, m.rt.select(*RT_COLUMNS), _out(spark, out, "rt_prices"),
-                       sort_cols=("interval_start", "settlement_point"), cols=RT_COLUMNS)
+    df = consolidate.rt_prices(Market(spark, root).raw("rt_prices"), in_order=True)
+    return _write_read(spark, df.select(*RT_COLUMNS), _out(spark, out, "rt_prices"), in_order=True, cols=RT_COLUMNS)
 
 
 def consolidate_dam_prices(spark: SparkSession, root: str, out: str = None) -> DataFrame:
-    """Raw day-ahead price reports to the clean hourly price table, stored by year."""
+    """Raw day-ahead price reports to the clean hourly price table, stored by year in order of time and point."""
     cols = ["delivery_date", "hour_ending", "dst_flag", "settlement_point", "hour_start", "price", "year"]
-    return _write_read(spark, Market(spark, root).da.select(*cols), _out(spark, out, "dam_prices"), cols=cols)
+    df = consolidate.dam_prices(Market(spark, root).raw("dam_prices"), in_order=True)
+    return _write_read(spark, df.select(*cols), _out(spark, out, "dam_prices"), in_order=True, cols=cols)
 
 
 def consolidate_as_prices(spark: SparkSession, root: str, out: str = None) -> DataFrame:
@@ -128,7 +129,33 @@ def consolidate_mixed_reports(spark: SparkSession, root: str, out: str = None) -
     mixed_reports.left_out_files(tables[-1]).write.mode("overwrite").parquet(path + "/left_out_files")
     mixed_reports.columns_seen(*tables).write.mode("overwrite").parquet(path + "/columns_seen")
     return _write_read(spark, mixed_reports.mixed_reports(*tables), path + "/table", partition_cols=("dataset", "year"),
-                       cols=[*mixed_reports.KEYS, "price", "year"])
+                       in_order=True, cols=[*mixed_reports.KEYS, "price", "year"])
+
+
+def verify_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the stored price and constraint tables by dataset and year; they are stored first if no run has done so."""
+    state = files_state(spark, [table_path(root, name) for name in ("dam_prices", "rt_prices", "report_lines")])
+    folder = shared_tables(spark, "mixed_reports_by_state", state, lambda out: consolidate_mixed_reports(spark, root, out))
+    return quality.verify_stored_tables(spark.read.parquet(f"{folder}/table"))
+
+
+def load_historical_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Typed prices of the yearly hub and zone archives, each with its archive and the year in its name."""
+    return price_archives.archived_prices(price_archives.unpack_price_archives(read_table(spark, root, "historical_price_archives")))
+
+
+def hub_price_history(spark: SparkSession, root: str, out: str = None) -> DataFrame:
+    """One continuous hub and zone price history of both markets, stored by market and year.
+
+    The archives that gave nothing are written beside it (``left_out_archives``).
+    """
+    m = Market(spark, root)
+    path = _out(spark, out, "hub_price_history")
+    price_archives.unpack_price_archives(m.raw("historical_price_archives")).write.mode("overwrite").parquet(f"{path}/archive_rows")
+    rows = spark.read.parquet(f"{path}/archive_rows")
+    price_archives.left_out_archives(rows).write.mode("overwrite").parquet(f"{path}/left_out_archives")
+    history = price_history.hub_price_history(price_archives.archived_prices(rows), m.da, m.rt)
+    return _write_read(spark, history, f"{path}/table", partition_cols=("market", "year"), cols=history.columns)
 
 
 def congestion_by_constraint(spark: SparkSession, root: str) -> DataFrame:

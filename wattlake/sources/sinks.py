@@ -1,5 +1,6 @@
 """Table sinks: partitioned Parquet, headered CSV, Arrow IPC and JSON Lines."""
 
+import itertools
 import logging
 import uuid
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -14,16 +16,20 @@ log = logging.getLogger(__name__)
 CSV_MAX_ROWS = 10_000_000
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols=("year",), sort_cols=()) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols=("year",), sort_cols=(), in_order: bool = False) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only the partitions present.
 
-    With ``sort_cols`` the rows are range-partitioned and sorted so that each
-    partition's files hold its rows in that order.
+    The rows of a partition are brought together first, in portions of a size that suits a file, so the number of files follows
+    the data and not the number of tasks. With ``sort_cols`` they are brought into ranges and sorted, so that files hold them in that order. Rows that are ``in_order`` already (in ranges that begin with
+    ``partition_cols``, as from ``latest_in_order``) are written as they come.
     """
-    out = df
-    if sort_cols:
-        keys = list(partition_cols) + list(sort_cols)
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = [*partition_cols, *sort_cols]
+    if in_order:
+        out = df
+    elif sort_cols:
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    else:
+        out = df.hint("rebalance", *[F.col(c) for c in keys])
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -48,43 +54,43 @@ def filesystem(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
-def _arrow_writer(path: str):
+def _arrow_writer(folder: str):
     def run(batches):
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        fs, root = filesystem(path)
-        final = f"{root.rstrip('/')}/part-{pid:05d}.arrow"
-        tmp = f"{root.rstrip('/')}/.part-{pid:05d}-{uuid.uuid4().hex}.tmp"
-        sink, writer, rows = None, None, 0
-        for batch in batches:
-            if writer is None:
-                sink = fs.open_output_stream(tmp)
-                writer = pa.ipc.new_file(sink, batch.schema)
-            writer.write_batch(batch)
-            rows += batch.num_rows
-        if writer is not None:
-            writer.close()
-            sink.close()
-            # A retried task replaces its earlier attempt's file under the same name.
-            fs.move(tmp, final)
-            yield pa.record_batch([pa.array([final]), pa.array([rows], type=pa.int64())],
-                                  names=["file", "rows"])
+        fs, root = filesystem(folder)
+        name, rows = f"part-{uuid.uuid4().hex}.arrow", 0
+        first = next((batch for batch in batches if batch.num_rows), None)
+        if first is None:
+            return
+        with fs.open_output_stream(f"{root}/{name}") as sink, pa.ipc.new_file(sink, first.schema) as writer:
+            for batch in itertools.chain([first], batches):
+                writer.write_batch(batch)
+                rows += batch.num_rows
+        # A task that is tried again writes another file; only the files told here belong to the table.
+        yield pa.record_batch([pa.array([name]), pa.array([rows], type=pa.int64())], names=["file", "rows"])
     return run
 
 
 def export_arrow(df: DataFrame, path: str) -> list:
-    """Arrow IPC copy of a table, one file per task; returns ``(file, rows)`` per file.
+    """Arrow IPC copy of a table in place of what ``path`` holds, one file per task; returns ``(file, rows)`` per file.
 
-    Each task streams its partition's Arrow batches straight into its own file, so
-    no table data passes through the driver; only one summary row per task does.
-    ``path`` must be a folder every executor can write to.
+    Each task streams its rows into a file of its own in a folder beside ``path``. When all are written, Spark replaces the contents of ``path``
+    by the list of files, and they are moved in. If a task fails for good, ``path`` stays as it was and
+    the unfinished files are removed. ``path`` must be a folder every executor can write to.
     """
-    fs, root = filesystem(path)
-    fs.create_dir(root, recursive=True)
-    written = df.mapInArrow(_arrow_writer(path), "file string, rows long")
-    return [(r["file"], r["rows"]) for r in written.collect()]
+    staging = f"{path.rstrip('/')}-{uuid.uuid4().hex}"
+    fs, unfinished = filesystem(staging)
+    _, root = filesystem(path.rstrip("/"))
+    fs.create_dir(unfinished, recursive=True)
+    try:
+        written = df.mapInArrow(_arrow_writer(staging), "file string, rows long").collect()
+        names = [f"part-{i:05d}.arrow" for i in range(len(written))]
+        listed = [(name, row["rows"]) for name, row in zip(names, written)]
+        df.sparkSession.createDataFrame(listed, "file string, rows long").coalesce(1).write.mode("overwrite").json(path)
+        for name, row in zip(names, written):
+            fs.move(f"{unfinished}/{row['file']}", f"{root}/{name}")
+    finally:
+        fs.delete_dir(unfinished)
+    return [(f"{root}/{name}", rows) for name, rows in listed]
 
 
 def export_json(df: DataFrame, path: str) -> None:
