@@ -6,9 +6,9 @@ sets are found by scanning the inverted lists of those tokens. Small sets list e
 them instead, which separates sets that share single common tokens. The size at which the join changes over is
 the one of least estimated cost.
 
-Groups of thousands of near copies never meet pair by pair. Equal sets count once. Each list first compares
-its members with its most central one, which connects nearly all that belong together;
-then only members of different components are compared, which finds whatever links are left.
+Groups of thousands of near copies never meet pair by pair. Equal sets count once. First, each set meets the most central ones
+among those that share one of its few smallest tokens, which connects nearly all that belong together. Of all other tokens, only those held by
+different components are listed; their sets are compared across components, which finds whatever links are left.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.columns import stored
@@ -33,6 +33,8 @@ LARGEST_LIGHT = 200
 # Document ids are broadcast up to this many (16 bytes each), and shuffled beyond.
 BROADCAST_IDS = 1_000_000
 BATCH_BYTES = 4 << 20
+# Smallest tokens by which large groups are connected first.
+SKETCH_TOKENS = 6
 
 
 def _least_overlap(size: np.ndarray | int):
@@ -87,6 +89,29 @@ def _in_order(tokens: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens[order], counts[order]
 
 
+def _own_share(counts: np.ndarray, usual: int) -> float:
+    """The share of a set's tokens that are no more frequent than usual: low for the text that many copies derive from."""
+    return float(np.mean(4 * counts <= 5 * usual))
+
+
+def sketch_sets(docs: DataFrame, cells) -> DataFrame:
+    """The smallest tokens of every set as ``key``, with ``doc``, ``size`` and the set's ``own`` share of tokens."""
+    def sketch(parts):
+        usual = int(np.median(cells.value))
+        for ids, sets in parts:
+            rows = [(tokens[:SKETCH_TOKENS], doc, len(tokens), _own_share(_in_order(tokens, cells.value)[1], usual))
+                    for doc, tokens in zip(ids, sets) if len(tokens)]
+            if rows:
+                lengths = [len(r[0]) for r in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([r[0] for r in rows]).view(np.int64)),
+                     *(pa.array(np.repeat(np.array([r[i] for r in rows], dtype=kind), lengths))
+                       for i, kind in ((1, np.int64), (2, np.int32), (3, np.float64)))],
+                    names=["key", "doc", "size", "own"])
+
+    return _by_sets(docs, sketch, "key long, doc long, size int, own double")
+
+
 def describe_sets(docs: DataFrame, cells) -> DataFrame:
     """``doc``, ``size``, ``digest`` (equal for equal sets, null for empty ones) and ``scan_cost`` of every document.
 
@@ -122,15 +147,16 @@ def light_below(described: DataFrame) -> int:
 
 
 def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
-    """The keys that each set is found by: ``key``, ``doc``, ``size``, ``place``, ``rest`` and ``paired``.
+    """The keys that each set is found by: ``key``, ``doc``, ``size``, ``rest``, ``own`` and ``paired``.
 
     A set of ``light`` or more tokens has its first tokens as keys; a smaller one has the pairs of its first
-    tokens, and single tokens too if a set of ``light`` tokens could be its partner. ``place`` is the key's (first) position in
-    the set's order, and ``rest`` the most tokens that it can share with a set whose first common key this is.
+    tokens, and single tokens too if a set of ``light`` tokens could be its partner. ``rest`` is the most tokens that it can share with a
+    set whose first common key this is, and ``own`` the share of tokens that are not frequent.
     """
     nearly = _least_overlap(light)
 
     def keys(parts):
+        usual = int(np.median(cells.value))
         for ids, sets in parts:
             found = []
             for doc, tokens in zip(ids, sets):
@@ -138,14 +164,14 @@ def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
                 if not size:
                     continue
                 spare = size - _least_overlap(size)
-                ordered = _in_order(tokens, cells.value)[0][:spare + 2]
+                ordered, counts = _in_order(tokens, cells.value)
+                ordered, own = ordered[:spare + 2], _own_share(counts, usual)
                 if size >= nearly:
-                    places = np.arange(min(size, spare + 1))
-                    found.append((ordered[:spare + 1], doc, size, places, size - places, False))
+                    found.append((ordered[:spare + 1], doc, size, size - np.arange(min(size, spare + 1)), own, False))
                 if size < light:
                     one, other = np.triu_indices(len(ordered), 1)
                     found.append((ordered[one] * np.uint64(3) + (ordered[other] ^ (ordered[other] >> np.uint64(29))),
-                                  doc, size, one, size - other + 1, True))
+                                  doc, size, size - other + 1, own, True))
             if found:
                 lengths = [len(f[0]) for f in found]
                 yield pa.RecordBatch.from_arrays([
@@ -153,17 +179,11 @@ def list_keys(docs: DataFrame, cells, light: int) -> DataFrame:
                     pa.array(np.repeat(np.array([f[1] for f in found], dtype=np.int64), lengths)),
                     pa.array(np.repeat(np.array([f[2] for f in found], dtype=np.int32), lengths)),
                     pa.array(np.concatenate([f[3] for f in found]).astype(np.int32)),
-                    pa.array(np.concatenate([f[4] for f in found]).astype(np.int32)),
+                    pa.array(np.repeat(np.array([f[4] for f in found]), lengths)),
                     pa.array(np.repeat(np.array([f[5] for f in found]), lengths))],
-                    names=["key", "doc", "size", "place", "rest", "paired"])
+                    names=["key", "doc", "size", "rest", "own", "paired"])
 
-    return _by_sets(docs, keys, "key long, doc long, size int, place int, rest int, paired boolean")
-
-
-def _could_link(one: Column, other: Column) -> Column:
-    """Whether two sets that meet in a key may share enough: tokens before the key that others hold too, and all from it on."""
-    most = F.least(one["before"], other["before"]) + F.least(one["size"] - one["place"], other["size"] - other["place"])
-    return most * (100 + PERCENT) >= PERCENT * (one["size"] + other["size"])
+    return _by_sets(docs, keys, "key long, doc long, size int, rest int, own double, paired boolean")
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -189,12 +209,25 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
-    """Each list's members with its most central one: that with the smallest share of tokens nobody else lists."""
-    this = F.struct("doc", "size", "place", "before")
-    own = (F.col("place") - F.col("before")) / F.col("size")
-    centres = members.groupBy("key").agg(F.min_by(this, F.struct(own, "doc")).alias("centre"))
-    met = members.join(centres, "key").where((F.col("doc") != F.col("centre")["doc"]) & _could_link(this, F.col("centre")))
-    return _pairs(met, F.col("doc"), F.col("centre")["doc"])
+    """Each list's members with its most central one: that with the smallest share of tokens of its own."""
+    centres = members.groupBy("key").agg(F.count("*").alias("held"), F.min_by(F.struct("doc", "size"), F.struct("own", "doc")).alias("centre"))
+    met = members.join(centres.where("held > 1"), "key")
+    alike = 100 * F.least("size", F.col("centre")["size"]) >= PERCENT * F.greatest("size", F.col("centre")["size"])
+    return _pairs(met.where((F.col("doc") != F.col("centre")["doc"]) & alike), F.col("doc"), F.col("centre")["doc"])
+
+
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of their ``doc``: the document itself if it has no links yet."""
+    known = components.withColumnRenamed("node", "doc")
+    known = F.broadcast(known) if known.count() <= BROADCAST_IDS else known
+    return rows.join(known, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
+def _undecided_members(keys: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of those keys that sets of different components hold; others can't lead to a new link."""
+    apart = _placed(keys, components).groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    apart = stored(keys.sparkSession, apart.select("key"), "undecided_keys")
+    return keys.join(F.broadcast(apart) if apart.count() <= BROADCAST_IDS else apart, "key", "left_semi")
 
 
 def _pairs(met: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -208,8 +241,7 @@ def _crossing_pairs(members: DataFrame, components: DataFrame, light: int) -> Da
     for a link: a pair that links has enough of them at the first key it shares, and need not be found at any other.
     Two sets below ``light`` meet in the lists of pairs alone.
     """
-    placed = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
+    placed = _placed(members, components)
     mixed = placed.groupBy("key", "component").agg(F.count("*").alias("held")).groupBy("key").agg(
         F.max_by("component", F.struct("held", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
     placed = placed.join(mixed, "key").select(
@@ -270,13 +302,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         distinct = distinct.unionByName(apart)
 
     light = light_below(described)
-    keys = list_keys(distinct, cells, light)
-    met = keys.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
-    members = keys.join(met, "key")
-    earlier = F.row_number().over(Window.partitionBy("doc", "paired").orderBy("place")) - 1
-    members = stored(spark, members.withColumn("before", F.when(F.col("paired"), F.col("place")).otherwise(earlier)), "list_members")
-
-    links = stored(spark, verified_links(distinct, stored(spark, _central_pairs(members), "central_pairs")), "central_links")
+    sketched = stored(spark, sketch_sets(distinct, cells), "set_sketches")
+    links = stored(spark, verified_links(distinct, stored(spark, _central_pairs(sketched), "sketch_pairs")), "sketch_links")
+    components = stored(spark, connected_components(links), "sketch_components")
+    members = stored(spark, _undecided_members(list_keys(distinct, cells, light), components), "list_members")
+    central = _central_pairs(members).join(links, ["left", "right"], "left_anti")
+    central = verified_links(distinct, stored(spark, central, "central_pairs"))
+    links = stored(spark, links.unionByName(central), "central_links")
     components = stored(spark, connected_components(links), "central_components")
     crossing = stored(spark, _crossing_pairs(members, components, light), "crossing_pairs")
     more = stored(spark, verified_links(distinct, crossing), "crossing_links")
