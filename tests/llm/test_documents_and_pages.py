@@ -293,3 +293,19 @@ def test_local_search_tries_every_bin_and_pair():
     lengths = np.random.default_rng(11).integers(400, 900, 300)
     better = empty_bins(lengths, best_fit(lengths, 2048), 2048)
     assert np.bincount(better, weights=lengths).max() <= 2048 and better.max() + 1 <= 101
+
+
+def test_pieces_packed_in_place_fill_as_many_sequences(spark):
+    draw = random.Random(8)
+    lengths = [draw.randrange(1, 100) for _ in range(3000)]
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "piece long, length long").repartition(3)
+    rows = pack_pieces(pieces, capacity=100, group_pieces=400, in_place=True).collect()
+    assert sorted(r["piece"] for r in rows) == list(range(3000))
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for held in sequences.values():
+        ends = [0, *(offset + length for offset, length in sorted(held))]
+        assert [offset for offset, _ in sorted(held)] == ends[:-1] and ends[-1] <= 100
+    dealt = pack_pieces(pieces, capacity=100).select("sequence_id").distinct().count()
+    assert len(sequences) <= 1.02 * dealt

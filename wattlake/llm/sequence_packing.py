@@ -6,6 +6,7 @@ local search. A group wastes less than one sequence more than a packing of all p
 at once would, which is little beside the thousands of sequences it fills.
 """
 
+import itertools
 import re
 
 import numpy as np
@@ -181,33 +182,45 @@ def _give_length(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, source
     return False
 
 
+def _packed(table: pa.Table, length: str, capacity: int, first_sequence: int) -> pa.Table:
+    """``table`` with the sequence and place of every piece; sequences are numbered from ``first_sequence``."""
+    lengths = table.column(length).to_numpy()
+    bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
+    order = np.argsort(bins, kind="stable")
+    ends = np.cumsum(lengths[order])
+    first = np.r_[True, np.diff(bins[order]) != 0]
+    begins = (ends - lengths[order])[first]
+    offsets = np.empty(len(bins), dtype=np.int64)
+    offsets[order] = ends - lengths[order] - begins[np.cumsum(first) - 1]
+    return table.append_column("sequence_id", pa.array(bins + first_sequence)).append_column("offset", pa.array(offsets))
+
+
 def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = 2048,
-                group_pieces: int = GROUP_PIECES) -> DataFrame:
+                group_pieces: int = GROUP_PIECES, in_place: bool = False) -> DataFrame:
     """Adds ``sequence_id`` and ``offset``: which sequence a piece goes to, and where in it.
 
     ``length`` must be between 0 and ``capacity``; null counts as 0. Pieces fill a sequence without gaps,
     from offset 0. Rows are dealt out evenly whatever they hold, so repeated rows
-    crowd no task. Store ``pieces`` first: it is read twice.
+    crowd no task. Store ``pieces`` first: it is read twice. With ``in_place`` pieces are packed in the task that makes them instead, in the
+    order they come: nothing is stored or moved, at the cost of about one unfilled sequence for each task.
     """
-    groups = pieces.count() // group_pieces + 1
     source = pieces.drop("sequence_id", "offset").withColumn(length, F.coalesce(F.col(length).cast("long"), F.lit(0).cast("long")))
     schema = source.schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(batches):
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        lengths = table.column(length).to_numpy()
-        bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
-        order = np.argsort(bins, kind="stable")
-        ends = np.cumsum(lengths[order])
-        first = np.r_[True, np.diff(bins[order]) != 0]
-        begins = (ends - lengths[order])[first]
-        offsets = np.empty(len(bins), dtype=np.int64)
-        offsets[order] = ends - lengths[order] - begins[np.cumsum(first) - 1]
-        table = table.append_column("sequence_id", pa.array(bins + (TaskContext.get().partitionId() << 32)))
-        yield from table.append_column("offset", pa.array(offsets)).to_batches()
-
-    return source.repartition(groups).mapInArrow(pack, schema)
+        sequence, held, rows = TaskContext.get().partitionId() << 32, [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                rows += batch.num_rows
+            if rows and (batch is None or in_place and rows >= group_pieces):
+                table = _packed(pa.Table.from_batches(held), length, capacity, sequence)
+                sequence += rows
+                held, rows = [], 0
+                yield from table.to_batches()
+
+    if not in_place:
+        source = source.repartition(pieces.count() // group_pieces + 1)
+    return source.mapInArrow(pack, schema)
