@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.llm.columns import private_name
 
@@ -205,7 +206,7 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = 2048,
     order they come: nothing is stored or moved, at the cost of about one unfilled sequence for each task.
     """
     source = pieces.drop("sequence_id", "offset").withColumn(length, F.coalesce(F.col(length).cast("long"), F.lit(0).cast("long")))
-    schema = source.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*source.schema]).add("sequence_id", "long").add("offset", "long")
 
     def pack(batches):
         from pyspark import TaskContext
