@@ -87,8 +87,8 @@ def located_runs(sced_raw: DataFrame, points: DataFrame, storage_type: str = con
     """Storage dispatch runs of registered batteries, once each, clustered by price interval.
 
     The dispatch table is the largest input, so it is shuffled once: each run first
-    gets its battery's settlement point (a broadcast join against one row per
-    battery) and its 15-minute interval, the rows are hash-partitioned by
+    gets its battery's settlement point (one row per
+    battery, which Spark broadcasts while it is small) and its 15-minute interval, the rows are hash-partitioned by
     (point, interval), and re-posted copies are removed within that partitioning
     (the grouping keys include the partition keys, so no second exchange). The
     consolidated real-time prices come out of their own deduplication partitioned
@@ -99,8 +99,7 @@ def located_runs(sced_raw: DataFrame, points: DataFrame, storage_type: str = con
     rows = storage_rows(sced_raw, storage_type).select(
         F.col("resource_name").alias("_reported_name"), F.trim("resource_name").alias("resource_name"),
         "sced_timestamp", "repeated_hour_flag", "base_point")
-    # One row per battery: the fleet, not the data, bounds this side, so it is always broadcast.
-    rows = rows.join(F.broadcast(points.select("resource_name", "settlement_point")), "resource_name", "inner")
+    rows = rows.join(points.select("resource_name", "settlement_point"), "resource_name", "inner")
     rows = rows.select(
         "settlement_point", F.to_date(ts).alias("delivery_date"), (F.hour(ts) + 1).alias("delivery_hour"),
         (F.floor(F.minute(ts) / 15) + 1).cast("int").alias("delivery_interval"),
@@ -116,13 +115,13 @@ def price_runs(runs: DataFrame, rt_clean: DataFrame, fallback_hub: str = config.
     """Attach to located runs the price of their interval: own point first (``node``), else the hub (``hub``).
 
     Runs without either price are dropped. The hub's prices are one row per
-    interval of the calendar and are broadcast.
+    interval of the calendar; Spark broadcasts them while they are small.
     """
     priced = rt_clean.filter(F.col("price").isNotNull())
     node = priced.select(*PRICE_KEY, F.col("price").alias("node_price"))
     hub = priced.filter(F.col("settlement_point") == fallback_hub).select(
         *INTERVAL_KEY, F.col("price").alias("hub_price"))
-    j = runs.join(node, PRICE_KEY, "left").join(F.broadcast(hub), INTERVAL_KEY, "left")
+    j = runs.join(node, PRICE_KEY, "left").join(hub, INTERVAL_KEY, "left")
     return j.withColumn("price", F.coalesce("node_price", "hub_price")).withColumn(
         "price_source",
         F.when(F.col("node_price").isNotNull(), F.lit("node"))
@@ -359,13 +358,13 @@ def location_premium(sced_raw: DataFrame, points: DataFrame, rt_clean: DataFrame
     """Real-time revenue at each battery's own node minus the same dispatch priced at the hub.
 
     Only runs where both the node and the hub have a price count. Runs meet node
-    prices co-partitioned (see :func:`located_runs`); the hub side is broadcast.
+    prices co-partitioned (see :func:`located_runs`).
     """
     runs = located_runs(sced_raw, points).filter(F.col("base_point").isNotNull())
     priced = rt_clean.filter(F.col("price").isNotNull())
     node = priced.select(*PRICE_KEY, F.col("price").alias("node_price"))
     hubp = priced.filter(F.col("settlement_point") == hub).select(*INTERVAL_KEY, F.col("price").alias("hub_price"))
-    j = runs.join(node, PRICE_KEY, "inner").join(F.broadcast(hubp), INTERVAL_KEY, "inner")
+    j = runs.join(node, PRICE_KEY, "inner").join(hubp, INTERVAL_KEY, "inner")
     mwh = F.col("base_point") * F.lit(minutes / 60.0)
     out = j.groupBy("resource_name").agg(
         F.count(F.lit(1)).alias("n_runs"),
