@@ -309,3 +309,14 @@ def test_pieces_packed_in_place_fill_as_many_sequences(spark):
         assert [offset for offset, _ in sorted(held)] == ends[:-1] and ends[-1] <= 100
     dealt = pack_pieces(pieces, capacity=100).select("sequence_id").distinct().count()
     assert len(sequences) <= 1.02 * dealt
+
+
+@pytest.mark.parametrize("body, blocks", [
+    ("<p title=it's>Hello</p><p>that's more</p><p>last</p>", ["Hello", "that's more", "last"]),
+    ("<p title=it's>Hello</p>", ["Hello"]),
+    ("<!--><p>Hi</p><!-- x --><p>there</p>", ["Hi", "there"]),
+    ("<p title = 'a > b' data-x=\"c > d\">One</p><p a='>two</p>", ["One", "two"]),
+])
+def test_quotes_open_values_only_after_an_equals_sign(body, blocks):
+    found, _ = page_extraction.text_blocks(f"<article>{body}</article>")
+    assert found == blocks

@@ -32,6 +32,8 @@ _ARROW_CHUNKS = pa.schema([
     ("record_id", pa.string()), ("target_uri", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
     ("payload_digest", pa.string()), ("chunk", pa.int32()), ("bytes_so_far", pa.int64()),
     ("digest_so_far", pa.string()), ("is_last", pa.bool_()), ("data", pa.binary())])
+# Head of the HTTP reply that a response record holds before its payload.
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def plan_revisits(pages: DataFrame, page_id: str, payload: str, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -80,16 +82,17 @@ def write_archives(planned: DataFrame, folder: str, page_id: str, url: str, payl
                 keys, urls, digests, refers = (batch.column(i).to_pylist() for i in (0, 1, 3, 4))
                 for i, key in enumerate(keys):
                     body = memoryview(bodies[i].as_buffer()) if refers[i] is None else memoryview(b"")
+                    reply = _HTTP_HEAD % len(body) if refers[i] is None else b""
                     head = _header({
-                        "WARC-Type": "resource" if refers[i] is None else "revisit",
+                        "WARC-Type": "response" if refers[i] is None else "revisit",
                         "WARC-Record-ID": _record_id(key), "WARC-Date": now, "WARC-Target-URI": urls[i],
                         "WARC-Payload-Digest": f"sha256:{digests[i]}",
                         "WARC-Refers-To": None if refers[i] is None else _record_id(refers[i]),
                         "WARC-Profile": None if refers[i] is None else
                         "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                        "Content-Type": "text/html; charset=utf-8", "Content-Length": str(len(body))})
+                        "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(reply) + len(body))})
                     with gzip.GzipFile(fileobj=sink, mode="wb", compresslevel=1, mtime=0) as member:
-                        member.write(head)
+                        member.write(head + reply)
                         for at in range(0, len(body), CHUNK_BYTES):
                             member.write(body[at:at + CHUNK_BYTES])
                         member.write(b"\r\n\r\n")
@@ -111,6 +114,11 @@ def _chunks(stream, chunk_bytes: int) -> Iterator[tuple]:
         about = (head.get("warc-record-id"), head.get("warc-target-uri"), head.get("warc-type"),
                  head.get("warc-refers-to"), head.get("warc-payload-digest"))
         left, done, number, digest = int(head["content-length"]), 0, 0, hashlib.sha256()
+        if head.get("content-type", "").startswith("application/http"):  # the payload follows the reply's own head
+            while left and (line := stream.readline()):
+                left -= len(line)
+                if line == b"\r\n":
+                    break
         while number == 0 or left:
             data = stream.read(min(left, chunk_bytes))
             if left and not data:
@@ -166,7 +174,7 @@ def record_summary(chunks: DataFrame) -> DataFrame:
     """
     records = chunks.where("is_last")
     whole = records.where("record_type <> 'revisit'").select(
-        "record_id", F.lit("response").alias("record_type"), F.lit(None).cast("string").alias("refers_to"),
+        "record_id", "record_type", F.lit(None).cast("string").alias("refers_to"),
         F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"))
     revisits = records.where("record_type = 'revisit'").select("record_id", "record_type", "refers_to")
     origins = whole.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
