@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
-Vectors are stored in blocks of neighbouring ids, each a small matrix with the largest and
-smallest value of every dimension. For a query, the sum of its best products with those
+Vectors are stored in blocks, each a small matrix with the largest and smallest value of every dimension.
+Rows near the same one of a few drawn vectors are neighbours there, which keeps these ranges narrow. For a query, the sum of its best products with those
 extremes bounds every score in a block. Blocks are visited from the highest bound down, scored whole,
 and left alone once their bound falls below the k-th best score found.
 
@@ -11,12 +11,15 @@ holds all of either; the best k of each cell are merged per query.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.columns import stored
 
 BLOCK_VECTORS = 256
+# Drawn vectors that rows are grouped by.
+GROUPS = 64
 # Blocks and queries of one cell of the grid.
 CELL_BLOCKS, CELL_QUERIES = 64, 4096
 # Sums of products stay exact in double precision below this.
@@ -32,23 +35,41 @@ def whole_numbers(embedding: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """One row per list; a shorter list ends in zeros."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype="<i8")
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
 def build_blocks(vectors: DataFrame, vec_id: str, values: str, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """Blocks of rows with neighbouring ids, as packed 64-bit numbers; rows with a null id or vector are left out.
+    """Blocks of similar vectors, as packed 64-bit numbers; rows with a null id or vector are left out.
 
-    A shorter vector counts as one that ends in zeros.
+    Rows are ordered by the nearest of ``GROUPS`` vectors that a hash of the ids draws, then by id. The draw shapes the
+    blocks, not what a search finds. A shorter vector counts as one that ends in zeros.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(values).cast("array<long>").alias("values"))
-    rows = rows.where("id is not null and values is not null").repartitionByRange("id").sortWithinPartitions("id")
+    rows = rows.where("id is not null and values is not null")
+    drawn = [r["values"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(GROUPS).collect()]
+    centres = _matrix(pa.array(drawn, pa.list_(pa.int64()))).astype(float)
+
+    def group(batches):
+        for batch in batches:
+            held = _matrix(batch.column(1)).astype(float)
+            dims = max(held.shape[1], centres.shape[1])
+            near = _wide(centres, dims, float)
+            nearest = np.argmin((near**2).sum(axis=1) - 2 * _wide(held, dims, float) @ near.T, axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest, pa.int32())], names=["id", "values", "near"])
+
+    rows = rows.mapInArrow(group, "id long, values array<long>, near int")
+    rows = rows.repartitionByRange("near", "id").sortWithinPartitions("near", "id").select("id", "values")
 
     def pack(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, block_vectors):
                 batch = whole.slice(at, block_vectors)
-                ids = batch.column(0).to_numpy()
-                lists = batch.column(1).to_pylist()
-                matrix = np.zeros((len(lists), max(map(len, lists))), dtype="<i8")
-                for row, held in zip(matrix, lists):
-                    row[:len(held)] = held
+                ids, matrix = batch.column(0).to_numpy(), _matrix(batch.column(1))
                 yield pa.RecordBatch.from_pydict({
                     "first": pa.array([ids[0]], pa.int64()), "size": pa.array([len(ids)], pa.int32()),
                     "dims": pa.array([matrix.shape[1]], pa.int32()), "ids": [ids.astype("<i8").tobytes()],
@@ -66,6 +87,12 @@ def _wide(vectors: np.ndarray, dims: int, kind) -> np.ndarray:
     return np.pad(vectors, ((0, 0), (0, dims - vectors.shape[1]))).astype(kind)
 
 
+def block_bounds(queries: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
+    """For every query and block, a number that no inner product of theirs exceeds."""
+    highest, lowest = np.array([v.max(axis=0) for v in blocks]), np.array([v.min(axis=0) for v in blocks])
+    return np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
+
+
 def search_blocks(queries: list[tuple], blocks: list[tuple], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best ``k`` candidates of every query among ``blocks``: query ids, vector ids and scores.
 
@@ -77,8 +104,7 @@ def search_blocks(queries: list[tuple], blocks: list[tuple], k: int) -> tuple[np
     query_ids = np.concatenate([ids for ids, _ in queries])
     asked = np.concatenate([_wide(v, dims, kind) for _, v in queries])
     held = [(ids, _wide(v, dims, kind)) for ids, v in blocks]
-    highest, lowest = np.array([v.max(axis=0) for _, v in held]), np.array([v.min(axis=0) for _, v in held])
-    bounds = np.maximum(asked, 0) @ highest.T + np.minimum(asked, 0) @ lowest.T
+    bounds = block_bounds(asked, [v for _, v in held])
     found: list[tuple] = []
     for query_id, query, bound in zip(query_ids, asked, bounds):
         best_ids, best = np.empty(0, dtype=np.int64), np.empty(0, dtype=kind)
