@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import time
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -163,6 +165,19 @@ def test_vector_search_matches_all_products(spark):
     assert vector_search.top_k(table.where("false"), "vec_id", "vector", F.lit(True)).count() == 0
 
 
+def test_blocks_of_similar_vectors_are_skipped(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-200, 200, (16, 12))
+    rows = [(i, (centres[i % 16] + rng.integers(-9, 10, 12)).tolist()) for i in range(1600)]
+    stored = vector_search.build_blocks(spark.createDataFrame(rows, "id long, vector array<long>"), "id", "vector", 20).collect()
+    blocks = [np.frombuffer(b["vectors"], "<i8").reshape(b["size"], b["dims"]) for b in stored]
+    vectors = np.array([v for _, v in rows])
+    scores = vectors[:50] @ vectors.T
+    bounds = vector_search.block_bounds(vectors[:50], blocks)
+    assert (bounds >= np.array([(vectors[:50] @ b.T).max(axis=1) for b in blocks]).T).all()
+    assert (bounds < np.sort(scores, axis=1)[:, -6:-5]).mean() > 0.7
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.org/", "x" * 150), (2, None, "x" * 150), (3, "http://b.org", "short"), (4, "u", "short"),
              (5, "u", None), (6, "u", "\r\n\r\nWARC/1.1\r\n é" * 200_000)]
@@ -192,7 +207,49 @@ def test_url_rules(spark):
     mined = url_rules.mine_rules(spark.createDataFrame(
         [(["ads", "x"], "block"), (["ads", "y"], "block"), (["news", "y"], "allow"), (None, "allow"), (["x"], None)],
         "tokens array<string>, verdict string"), "tokens", "verdict")
-    assert (["ads"], "block") in [(r.antecedent, r.verdict) for r in mined.collect()]
+    assert ([["ads"]], "block") in [(r.antecedent, r.verdict) for r in mined.collect()]
+
+
+def _plain_rules(rows, support, confidence):
+    """The narrowest sure rules on token sets, from every combination of tokens."""
+    tokens = sorted({t for held, _ in rows for t in held})
+    sure = {}
+    for size in range(1, len(tokens) + 1):
+        for wanted in combinations(tokens, size):
+            verdicts = [v for held, v in rows if set(wanted) <= set(held)]
+            for verdict in set(verdicts):
+                share = verdicts.count(verdict) / len(verdicts)
+                if verdicts.count(verdict) < support * len(rows) or share < confidence:
+                    continue
+                if not any(set(w) < set(wanted) and v == verdict and s >= share for (w, v), s in sure.items()):
+                    sure[wanted, verdict] = share
+    return {(wanted, verdict, round(share, 9)) for (wanted, verdict), share in sure.items()}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_mined_rules_equal_a_search_of_all_combinations(spark, seed):
+    rng = random.Random(seed)
+    rows = [([t for t in "abcde" if rng.random() < 0.5], rng.choice(("allow", "block"))) for _ in range(25)]
+    rows = [(held + ["f"] * ("a" in held), "block" if {"b", "c"} <= set(held) else verdict) for held, verdict in rows]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), "tokens", "verdict", 0.1, 0.7)
+    found = {(tuple(sorted(wanted)), r.verdict, round(r.confidence, 9)) for r in mined.collect() for wanted in product(*r.antecedent)}
+    assert found == _plain_rules(rows, 0.1, 0.7)
+
+
+def test_urls_that_share_many_tokens(spark):
+    shared = "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    urls = [f"http://a.example.org/es/{shared}/{i}" for i in range(200)] + [f"http://b.net/{shared}", "http://b.net/partaa", "http://b.net/other"]
+    judged = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), "url", URL_RULES)
+    verdicts = {r.url: (r.rule, r.verdict) for r in judged.collect()}
+    assert len(verdicts) == judged.count() == len(urls)
+    assert [verdicts[u] for u in urls[-3:]] == [(None, "block"), (None, "block"), (None, "allow")]
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    archives = warc_archive.archive_pages(spark, pages, run_folder(spark, "warc"))
+    for result in (url_rules.judge_urls(pages, "url", URL_RULES), page_extraction.extract_text(pages), warc_archive.read_chunks(archives)):
+        assert result.count() == 0
 
 
 def test_page_text(spark):
@@ -320,3 +377,31 @@ def test_pieces_packed_in_place_fill_as_many_sequences(spark):
 def test_quotes_open_values_only_after_an_equals_sign(body, blocks):
     found, _ = page_extraction.text_blocks(f"<article>{body}</article>")
     assert found == blocks
+
+
+def _longest_common(left, right):
+    lengths = [0] * (len(right) + 1)
+    for x in left:
+        row = [0]
+        for j, y in enumerate(right):
+            row.append(lengths[j] + 1 if x == y else max(lengths[j + 1], row[j]))
+        lengths = row
+    return lengths[-1]
+
+
+def test_common_lines_are_as_many_as_can_be():
+    rng = random.Random(4)
+    for _ in range(500):
+        left, right = ([str(rng.randint(0, 4)) for _ in range(rng.randint(0, 14))] for _ in range(2))
+        found = sorted(page_extraction.common_lines(left, right))
+        rest = iter(right)
+        assert len(found) == _longest_common(left, right) and all(left[i] in rest for i in found)
+
+
+def test_long_pages_take_time_in_proportion():
+    started = time.process_time()
+    blocks, _ = page_extraction.text_blocks("<article>" + "<p>a <b>b</b>" * 100_000)
+    assert blocks == ["a b"] * 100_000
+    equal = ["line"] * 20_000
+    assert len(page_extraction.common_lines(["x", *equal], [*equal, "x"])) == 20_000
+    assert time.process_time() - started < 20
