@@ -96,3 +96,18 @@ def test_rows_that_differ_in_another_measure_stay_apart(spark):
     rows = [("c", 1.0, 10.0, 5.0, "f1"), ("c", 2.0, 10.0, 5.0, "f2"), ("c", 2.0, 10.0, 6.0, "f2"), ("c", 2.0, 11.0, 5.0, "f2")]
     df = spark.createDataFrame(rows, "ConstraintName string, ShadowPrice double, MaxShadowPrice double, Value double, source_file string")
     assert sorted(map(tuple, normalize.dedup_ignoring_prices(df, ["source_file"]).select(*df.columns).collect())) == rows[1:]
+
+
+def test_market_time_on_daylight_saving_days(spark):
+    # Made up: the autumn day repeats hour ending 2, the spring day has no hour ending 3.
+    times = {"11/03/2024 01:35:12": (3, 2, 6, 19), "11/03/2024 01:35:12 AM": (3, 2, 6, 19), "11/03/2024 12:00:10 AM": (3, 1, 0, 0),
+             "2024-11-03T23:59:59": (3, 24, 95, 287), "03/09/2025 03:05:00": (9, 4, 12, 37), "2025-03-09 01:55:00": (9, 2, 7, 23),
+             "2025-03-09T13:20:00.500": (9, 14, 53, 160), "2025": None, "soon": None, None: None}
+    rows = spark.createDataFrame([(t, f) for t in times for f in ("y", None)], "t string, flag string")
+    for r in normalize.with_market_time(rows, "t", "flag").collect():
+        expected = times[r["t"]]
+        found = (r["market_date"] and r["market_date"].day, r["hour_ending"], r["quarter_slot"], r["five_minute_slot"])
+        assert found == (expected or (None,) * 4), r["t"]
+        assert r["repeated_hour_flag"] == ("Y" if r["flag"] else "N")
+    typed = rows.select(F.lit("2024-11-03 05:15:00").cast("timestamp_ntz").alias("t")).limit(1)
+    assert normalize.with_market_time(typed, "t").first()["quarter_slot"] == 21

@@ -34,7 +34,7 @@ def floor_to_minutes(ts, step: int) -> Column:
 
 
 def parse_report_timestamp(c) -> Column:
-    """Parse a report timestamp in either of the layouts the reports use.
+    """Parse a report timestamp: 24-hour clock, AM/PM, or ISO (``2024-11-03T01:35:12``; a zone at its end is ignored).
 
     The value is read straight to ``timestamp_ntz`` so no session time zone (and no
     daylight-saving gap in it) can shift the wall-clock time. ``try_to_timestamp``
@@ -45,4 +45,5 @@ def parse_report_timestamp(c) -> Column:
         F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
         for fmt in REPORT_TIMESTAMP_FORMATS
     ]
-    return F.coalesce(*parsed)
+    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), text.try_cast("timestamp_ntz"))
+    return F.coalesce(*parsed, iso)

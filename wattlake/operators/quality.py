@@ -228,3 +228,10 @@ def drop_year_mismatch(lines: DataFrame) -> DataFrame:
 def without_wrong_years(lines: DataFrame) -> DataFrame:
     """Report lines without the files that :func:`drop_year_mismatch` lists; damaged-archive markers stay."""
     return lines.join(drop_year_mismatch(lines).select("archive", "member"), ["archive", "member"], "left_anti")
+
+
+def unregistered_storage(runs: DataFrame) -> DataFrame:
+    """Dispatch of storage resources that the master list lacks, and that no revenue report therefore covers."""
+    return runs.groupBy(F.trim("resource_name").alias("resource_name")).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.min("sced_timestamp").alias("first_run"), F.max("sced_timestamp").alias("last_run"),
+        F.max("hsl").alias("max_capacity_mw"))

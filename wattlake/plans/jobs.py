@@ -19,6 +19,7 @@ from wattlake.operators import (
     consolidate,
     indices,
     mixed_reports,
+    patterns,
     price_history,
     quality,
     registry,
@@ -164,6 +165,11 @@ def congestion_by_constraint(spark: SparkSession, root: str) -> DataFrame:
     return mixed_reports.congestion_by_constraint(mixed_reports.one_per_interval(rows))
 
 
+def congestion_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """At which quarter-hours of the day real-time constraints bind, and how hard, per year."""
+    return mixed_reports.congestion_by_slot(consolidate.sced_shadow_prices(Market(spark, root).raw("report_lines")))
+
+
 def as_price_table(spark: SparkSession, root: str) -> DataFrame:
     """Wide hourly ancillary-service clearing prices of the nine day-ahead products."""
     return consolidate.as_price_table(Market(spark, root).as_clean)
@@ -349,6 +355,29 @@ def market_report(spark: SparkSession, root: str, out: str = None) -> DataFrame:
     return spark.read.parquet(path).select(*report.columns)
 
 
+def _operating_features(spark: SparkSession, root: str) -> DataFrame:
+    settled, m = Market(spark, root, settled=True), Market(spark, root)
+    return patterns.operating_features(settled.breakdown, m.priced, m.as_rev)
+
+
+def operating_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each battery's mean dispatch per clock hour and mean award per reserve service, as shares of its power."""
+    return patterns.operating_profile(_operating_features(spark, root))
+
+
+def operating_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Batteries grouped into ``k`` operating patterns by their profile, with the distance to the pattern's mean."""
+    path = run_folder(spark, "operating_features")
+    _operating_features(spark, root).write.parquet(path)
+    return patterns.similar_rows(spark.read.parquet(path), k).select("resource_name", "cluster", "distance", "features")
+
+
+def fleet_by_point(spark: SparkSession, root: str) -> DataFrame:
+    """Which batteries share a settlement point, with their power and the real-time prices they meet there."""
+    m = Market(spark, root)
+    return patterns.fleet_by_point(m.batteries, registry.resources_by_point(m.points), m.rt)
+
+
 def cycling_report(spark: SparkSession, root: str) -> DataFrame:
     """How hard each battery works per month: energy in and out, efficiency, full cycles and revenue per cycle."""
     m = Market(spark, root, settled=True)
@@ -560,6 +589,12 @@ def drop_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return quality.drop_year_mismatch(Market(spark, root).raw("report_lines"))
 
 
+def unregistered_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Storage resources that are dispatched but missing from the master list, with the runs that go unsettled."""
+    m = Market(spark, root)
+    return quality.unregistered_storage(registry.registered_rows(m.storage_runs, m.master, invert=True))
+
+
 # =============================================================== indices
 
 def capacity_weighted_index(spark: SparkSession, root: str) -> DataFrame:
