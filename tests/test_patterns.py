@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from compare import data_root
+from wattlake.operators import quality, registry
 from wattlake.operators.patterns import similar_rows
 from wattlake.plans import jobs
 
@@ -53,3 +54,11 @@ def test_fleet_patterns(spark, folder):
     profile = {(r["resource_name"], r["pattern"]): r["share_of_power"] for r in jobs.operating_profile(spark, root).collect()}
     assert len(profile) == 29 * len(rows)
     assert all(np.isclose(r["features"][7], profile[r["resource_name"], "hour 07"]) for r in rows)
+
+
+def test_unregistered_storage(spark):
+    # Made up: B1 is registered, B2 is not and carries a trailing space once.
+    runs = spark.createDataFrame([("B1", 1, 5.0), ("B2", 2, 5.0), ("B2 ", 3, 7.0)], "resource_name string, sced_timestamp int, hsl double")
+    master = spark.createDataFrame([("B1",)], "resource_name string")
+    found = quality.unregistered_storage(registry.registered_rows(runs, master, invert=True)).collect()
+    assert list(map(tuple, found)) == [("B2", 2, 2, 3, 7.0)]
