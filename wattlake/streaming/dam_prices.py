@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattlake.functions import columns as C
 from wattlake.operators import consolidate
 from wattlake.operators.dedup import latest_by_key
-from wattlake.streaming.merge import BatchMerger, touched
+from wattlake.streaming.merge import BatchMerger, batch_limit, merge_posted, touched
 
 DAM_FILE_SCHEMA = "delivery_date string, hour_ending string, settlement_point string, settlement_point_price double, dst_flag string"
 DAM_KEY = ["settlement_point", "delivery_date", "hour_ending", "dst_flag"]
@@ -19,15 +19,15 @@ DAM_TABLE_COLUMNS = [*DAM_KEY, "hour_start", "price"]
 DAM_PARTITIONS = ["year", "delivery_date"]
 
 
-def ingest_dam_price_files(spark: SparkSession, landing: str, table: str, state: str, max_files_per_batch: int = 256) -> int:
+def ingest_dam_price_files(spark: SparkSession, landing: str, table: str, state: str, max_files_per_batch: int | None = None) -> int:
     """Merges the price files in ``landing`` not seen before into the table at ``table``; returns the number of batches.
 
     ``state`` records the processed files and finished batches, so a run after a stop goes on where the last one ended.
-    Files posted at the same time go by the higher price.
+    Files posted at the same time go by the higher price. For the size of a batch see :func:`batch_limit`.
     """
     state = state.rstrip("/")
     files = (spark.readStream.schema(DAM_FILE_SCHEMA).option("header", True).option("escape", '"')
-             .option("maxFilesPerTrigger", max_files_per_batch).csv(landing)
+             .options(**batch_limit(max_files_per_batch)).csv(landing)
              .withColumn("source_file", F.col("_metadata.file_name")))
     priority = [C.posting_stamp("source_file"), "price"]
 
@@ -40,17 +40,8 @@ def ingest_dam_price_files(spark: SparkSession, landing: str, table: str, state:
         old = touched(current, fresh, DAM_PARTITIONS).select(*fresh.columns)
         return latest_by_key(old.unionByName(fresh), DAM_KEY, priority, keep=["hour_start", "price", "source_file", "year"])
 
-    merger = BatchMerger(spark, table, f"{state}/batches", DAM_PARTITIONS, build)
-    batches = []
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merger(batch, batch_id)
-        batches.append(batch_id)
-
-    query = (files.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return len(batches)
+    merge = BatchMerger(spark, table, f"{state}/batches", DAM_PARTITIONS, build)
+    return merge_posted(files, merge, state)
 
 
 def read_dam_table(spark: SparkSession, table: str) -> DataFrame:

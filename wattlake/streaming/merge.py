@@ -21,6 +21,44 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.sources.files import path_exists
 from wattlake.sources.files import remove as _remove
 from wattlake.sources.files import touch as _touch
+from wattlake.sources.sinks import write_partitioned
+
+
+# How much of the posted files one batch takes on.
+BATCH_BYTES = 1 << 30
+
+
+def batch_limit(max_files: int | None = None) -> dict[str, int]:
+    """Reader options for the size of a batch of posted files: ``BATCH_BYTES``, or ``max_files`` files if given.
+
+    A batch rewrites the partitions it touches. Limited by bytes, the number of batches follows the
+    amount of data; many small files then don't rewrite the same partitions again and again.
+    """
+    return {"maxBytesPerTrigger": BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
+def merge_posted(files: DataFrame, merge, state: str) -> int:
+    """Calls ``merge(batch, number)`` for what was posted to a file stream since the last run; returns how many batches that took.
+
+    Spark lists the files of a batch with a task for each; when files are many and small, that takes longer than
+    reading them. Here they are listed by a few tasks per core.
+    """
+    spark, listing = files.sparkSession, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    batches = []
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        batches.append(batch_id)
+
+    before = spark.conf.get(listing)
+    spark.conf.set(listing, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        query = (files.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(listing, before)
+    return len(batches)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -93,8 +131,9 @@ class BatchMerger:
         pending = f"{self.work}/pending/batch={batch_id}"
         made_here = False
         if not is_complete(spark, pending):
-            new = self.build(batch_df, read_table(spark, self.table))
-            new.write.mode("overwrite").parquet(pending)
+            rows = batch_df.persist()  # read for its partitions first, then merged
+            self.build(rows, read_table(spark, self.table)).write.mode("overwrite").parquet(pending)
+            rows.unpersist()
             made_here = True
         staged = spark.read.parquet(pending)
         if self.append:
@@ -104,8 +143,7 @@ class BatchMerger:
                                      self.key_cols, "left_anti")
             staged.write.partitionBy(*self.partition_cols).mode("append").parquet(self.table)
         else:
-            writer = staged.write.partitionBy(*self.partition_cols)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.table)
+            write_partitioned(staged, self.table, self.partition_cols)
         _touch(spark, self.done_marker(batch_id))
         if made_here:
             _remove(spark, pending)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators import consolidate
 from wattlake.operators.dedup import latest_by_key
-from wattlake.streaming.merge import BatchMerger, touched
+from wattlake.streaming.merge import BatchMerger, batch_limit, merge_posted, touched
 
 # Columns of a posted real-time price file, as they appear in its header.
 RT_FILE_SCHEMA = ("delivery_date string, delivery_hour int, delivery_interval int, settlement_point_name string, "
@@ -25,16 +25,17 @@ RT_TABLE_COLUMNS = ["settlement_point", "delivery_date", "delivery_hour", "deliv
 
 
 def ingest_rt_price_files(spark: SparkSession, landing: str, table: str, state: str,
-                          max_files_per_batch: int = 256) -> int:
+                          max_files_per_batch: int | None = None) -> int:
     """Merges the price files in ``landing`` not seen before into the table at ``table``.
 
     The table is partitioned by year and delivery date and keeps each winner's
-    source file so later files can be compared with it. Returns the number of
-    micro-batches this run processed.
+    source file so later files can be compared with it. A price file holds a single
+    interval, so batches are measured in bytes (see :func:`batch_limit`) unless
+    ``max_files_per_batch`` is given. Returns the number of micro-batches this run processed.
     """
     state = state.rstrip("/")
     files = (spark.readStream.schema(RT_FILE_SCHEMA).option("header", True)
-             .option("maxFilesPerTrigger", max_files_per_batch)
+             .options(**batch_limit(max_files_per_batch))
              .csv(landing)
              .withColumn("source_file", F.col("_metadata.file_name")))
 
@@ -47,18 +48,8 @@ def ingest_rt_price_files(spark: SparkSession, landing: str, table: str, state:
         return latest_by_key(both, consolidate.RT_KEY, consolidate.rt_priority(),
                              keep=["point_type", "interval_start", "price", "source_file", "year"])
 
-    merger = BatchMerger(spark, table, f"{state}/batches", ["year", "delivery_date"], build)
-    batches = []
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merger(batch, batch_id)
-        batches.append(batch_id)
-
-    query = (files.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return len(batches)
+    merge = BatchMerger(spark, table, f"{state}/batches", ["year", "delivery_date"], build)
+    return merge_posted(files, merge, state)
 
 
 def read_rt_table(spark: SparkSession, table: str) -> DataFrame:
