@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake import config
+from wattlake.operators.dedup import portions
 
 # What each number of a battery's profile stands for: clock hours, then reserve services.
 PATTERNS = (*(f"hour {h:02d}" for h in range(24)), *config.DAM_SERVICES)
@@ -50,7 +51,8 @@ def similar_rows(rows: DataFrame, k: int = 4, tries: int = 12) -> DataFrame:
     if len(distinct.limit(k + 1).collect()) <= k:
         placed = distinct.withColumn("cluster", F.row_number().over(Window.orderBy("features")) - 1)
     else:
-        points = distinct.withColumn("point", array_to_vector("features")).persist()
+        # Every pass of k-means runs a task for each partition, so there are no more than the rows need.
+        points = distinct.withColumn("point", array_to_vector("features")).repartition(portions(rows)).persist()
 
         def run(seed: int):
             model = KMeans(k=k, featuresCol="point", predictionCol="cluster", weightCol="weight", maxIter=200, tol=0.0,
