@@ -14,7 +14,7 @@ import corpus_pipeline
 from wattlake.llm import byte_language_id, page_extraction, url_rules, vector_search, warc_archive
 from wattlake.llm.queries import URL_RULES, tokenizer_json
 from wattlake.llm.sequence_packing import TextEncoder, best_fit, empty_bins, pack_pieces, token_pieces
-from wattlake.llm.shingle_join import near_duplicates, without_near_duplicates
+from wattlake.llm.shingle_join import may_link, near_duplicates, token_bits, without_near_duplicates
 from wattlake.sources.workspace import run_folder
 
 
@@ -79,6 +79,22 @@ def test_many_copies_around_the_threshold(spark, length):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_bits_rule_out_only_pairs_that_differ_too_much():
+    rng = np.random.default_rng(5)
+    ruled_out = 0
+    for _ in range(2000):
+        size, other_size = rng.integers(1, 600, 2)
+        common = rng.integers(0, min(size, other_size) + 1) if rng.random() < 0.5 else int(0.9 * min(size, other_size))
+        tokens = rng.integers(0, 2**64, size + other_size - common, dtype=np.uint64)
+        one, other = tokens[:size], tokens[size - common:]
+        linked = 100 * common >= 75 * len(tokens)
+        possible = may_link(token_bits(one), len(one), token_bits(other), len(other))
+        assert possible or not linked
+        ruled_out += not possible
+        assert common > size / 2 or size < 20 or not possible
+    assert ruled_out > 1000
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
