@@ -362,6 +362,14 @@ def test_packed_corpus_holds_tokens_of_every_copy(spark, tokenizer):
     assert all(np.frombuffer(r.ids, "<u4").tolist() == [*encoder.ids(f"Text number {r.doc_id}. " * 20), 0] for r in rows)
 
 
+def test_one_worker_tokenises_and_packs(spark, tokenizer):
+    docs = spark.createDataFrame([(i, 0, "some words " * (i % 90)) for i in range(200)], "doc_id long, copy int, text string")
+    packed = corpus_pipeline.pack(spark, docs, "")
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert packed.dtypes == pack_pieces(token_pieces(docs, "text", tokenizer), in_place=True).dtypes
+    assert packed.count() == 200
+
+
 def test_local_search_tries_every_bin_and_pair():
     lengths = np.random.default_rng(11).integers(400, 900, 300)
     better = empty_bins(lengths, best_fit(lengths, 2048), 2048)
