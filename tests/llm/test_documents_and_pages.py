@@ -336,6 +336,33 @@ def test_neighbours_reach_over_task_borders(spark):
     assert found == {i: [f"The {part} of {story}" for part in ("rise", "life", "end")] for i, story in enumerate(stories)}
 
 
+def _articles(host, lines_of_pages):
+    """Pages whose markup names the article (made up)."""
+    return [(f"http://{host}/{i:02}", f"<nav>Menu</nav><article>{''.join(f'<p>{line}</p>' for line in lines)}</article>")
+            for i, lines in enumerate(lines_of_pages)]
+
+
+def test_articles_lose_what_most_of_the_site_shares_at_their_ends(spark):
+    stories = [[f"Title {w}", "Summary", f"How {w} came to the north", f"And how {w} left it again"] for w in WORDS]
+    notice = ["Subscribe to our letter", "Share this"]
+    pages = _articles("notices.org", [["News", *story, *notice] for story in stories[:-1]] + [["News", *notice]])
+    pages += _articles("small.org", [[*story, *notice] for story in stories[:3]])
+    pages += _articles("quotes.org", [[*story, "A proverb"] if i in (4, 5, 6, 7, 8) else story for i, story in enumerate(stories)])
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = [r.text.split("\n\n") for r in page_extraction.extract_text(table).orderBy("page_id").collect()]
+    assert found[:11] == stories[:11] and found[11] == ["News", *notice]
+    assert found[12:15] == [[*story, *notice] for story in stories[:3]]
+    assert found[15:] == [[*story, "A proverb"] if i in (4, 5, 6, 7, 8) else story for i, story in enumerate(stories)]
+
+
+def test_versions_of_an_article_keep_its_text(spark):
+    story = ["A long story about the sea", "and all who sailed on it", "Some came back"]
+    pages = _articles("versions.org", [[*story, f"Told by {w}"] for w in WORDS])
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in page_extraction.extract_text(table).collect()}
+    assert found == {i: [*story, f"Told by {w}"] for i, w in enumerate(WORDS)}
+
+
 def test_languages_without_examples_and_in_large_numbers(spark):
     docs = spark.createDataFrame([(i, f"some text {i}", f"l{i % 210}") for i in range(420)], "doc_id long, text string, lang string")
     nothing = byte_language_id.fit_language_model(docs.where("false"), "text", "lang", "doc_id")
